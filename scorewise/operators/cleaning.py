@@ -237,6 +237,31 @@ def cleaning_audit(raw: DataFrame, config: QualityConfig = DEFAULTS) -> DataFram
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
+def sql_round_even(x: str, places: int = 2) -> str:
+    """SQL text rounding half to even on the scaled double, as ``round_even``."""
+    return f"(round_even(({x}) * 1e{places}, 0) / 1e{places} + 0.0)"
+
+
+def sql_round_half_up(x: str, places: int = 2) -> str:
+    """SQL text rounding half away from zero on the scaled double, as ``round_half_up``."""
+    return f"(sign({x}) * floor(abs({x}) * 1e{places} + 0.5) / 1e{places} + 0.0)"
+
+
+def sql_mean(c: str) -> str:
+    """SQL text of ``mean_of``: exact decimal sum, one double division."""
+    return f"(CAST(sum(CAST({c} AS DECIMAL(20,6))) AS DOUBLE) / nullif(count({c}), 0))"
+
+
+def sql_flag_pct(flag: str) -> str:
+    """SQL text of ``flag_mean_pct``: mean of a 0/1 flag times 100."""
+    return f"(CAST(sum({flag}) AS DOUBLE) / nullif(count({flag}), 0) * 100.0)"
+
+
+def sql_pct(hits: str, rows: str = "count(*)") -> str:
+    """SQL text of ``pct_of``: 100 * hits / rows."""
+    return f"(CAST({hits} AS DOUBLE) * 100.0 / nullif({rows}, 0))"
+
+
 def _tok(c: str) -> str:
     return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}"
 

@@ -48,19 +48,26 @@ def pandas_style(rounding: Callable[[Column], Column] | None = round_even) -> di
 
 def sql_style(rounding: Callable[[Column], Column] | None = round_half_up) -> dict[str, Callable[[], Column]]:
     r = rounding or (lambda c: c)
-    is_pass = F.col("Status") == "Pass"
-    is_fail = F.col("Status") == "Fail"
-    is_crit = F.col("Critical_Error") == "Yes"
+
+    def is_pass() -> Column:
+        return F.col("Status") == "Pass"
+
+    def is_fail() -> Column:
+        return F.col("Status") == "Fail"
+
+    def is_crit() -> Column:
+        return F.col("Critical_Error") == "Yes"
+
     return {
         "Rows": rows,
         "Avg_QA_Score": lambda: r(mean_of("Evaluation_Score")),
         "Avg_CSAT": lambda: r(mean_of("Customer_Satisfaction")),
         "Avg_Resolution_Min": lambda: r(mean_of("Resolution_Time_Min")),
         "Avg_Errors": lambda: r(mean_of("Errors")),
-        "Pass_Rate": lambda: r(pct_of(F.count_if(is_pass), rows())),
-        "Fail_Rate": lambda: r(pct_of(F.count_if(is_fail), rows())),
-        "Critical_Error_Rate": lambda: r(pct_of(F.count_if(is_crit), rows())),
-        "Critical_Errors": lambda: F.count_if(is_crit).cast("long"),
+        "Pass_Rate": lambda: r(pct_of(F.count_if(is_pass()), rows())),
+        "Fail_Rate": lambda: r(pct_of(F.count_if(is_fail()), rows())),
+        "Critical_Error_Rate": lambda: r(pct_of(F.count_if(is_crit()), rows())),
+        "Critical_Errors": lambda: F.count_if(is_crit()).cast("long"),
         "Total_Errors": lambda: F.sum("Errors").cast("long"),
     }
 
