@@ -188,7 +188,8 @@ def calendar_trend(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     The calendar holds one row per day of the years covered, a size bound
     independent of the fact rows, so it is broadcast.
     """
-    j = clean.join(F.broadcast(calendar.select("Date", "Year", "Month_Number", "Month_Name")), "Date", "inner")
+    facts = clean.select("Date", "Evaluation_Score", "Customer_Satisfaction", "Resolution_Time_Min")
+    j = facts.join(F.broadcast(calendar.select("Date", "Year", "Month_Number", "Month_Name")), "Date", "inner")
     return j.groupBy("Year", "Month_Number", "Month_Name").agg(
         F.count(F.lit(1)).cast("long").alias("Total_Evaluations"),
         mean_of("Evaluation_Score").alias("Avg_QA_Score"),

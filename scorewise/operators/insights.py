@@ -126,3 +126,19 @@ def executive_facts(
         F.coalesce(F.abs(F.col("QA_CSAT_r")) < 0.7, F.lit(False)).alias("QA_CSAT_Below_Strong"),
         F.col("Main_Risk"),
     )
+
+
+def executive_facts_of(valid: DataFrame) -> DataFrame:
+    """The facts row computed from one valid subset."""
+    from scorewise.operators import kpis, performance, stats, trends
+
+    summary = kpis.kpi_summary(valid)
+    return executive_facts(
+        summary,
+        performance.team_performance(valid),
+        performance.riskiest_process(performance.process_performance(valid)),
+        performance.agent_eligibility(performance.agent_performance(valid)),
+        first_last_month(trends.monthly_trend(valid)),
+        stats.correlation_analysis(valid),
+        quality_risks(summary),
+    )

@@ -190,21 +190,7 @@ def quality_risks(spark, data_dir):
 
 
 def executive_facts(spark, data_dir):
-    valid = _valid(spark, data_dir)
-    return executive_facts_from(valid)
-
-
-def executive_facts_from(valid: DataFrame) -> DataFrame:
-    summary = kpis.kpi_summary(valid)
-    return insights.executive_facts(
-        summary,
-        performance.team_performance(valid),
-        performance.riskiest_process(performance.process_performance(valid)),
-        performance.agent_eligibility(performance.agent_performance(valid)),
-        insights.first_last_month(trends.monthly_trend(valid)),
-        stats.correlation_analysis(valid),
-        insights.quality_risks(summary),
-    )
+    return insights.executive_facts_of(_valid(spark, data_dir))
 
 
 # ---------------------------------------------------------------- SQL analyses
