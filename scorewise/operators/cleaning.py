@@ -24,6 +24,7 @@ from scorewise.config import BUSINESS_COLUMNS, DEFAULTS, LABEL_COLUMNS, MISSING_
 from scorewise.functions.dates import day_name, month_name, parse_iso_date
 from scorewise.functions.numeric import band
 from scorewise.functions.text import normalize_label
+from scorewise.sources.store import materialize
 
 RAW_COLUMNS = tuple(BUSINESS_COLUMNS) + ("_row_order",)
 
@@ -31,15 +32,13 @@ RAW_COLUMNS = tuple(BUSINESS_COLUMNS) + ("_row_order",)
 def dedup_evaluations(raw: DataFrame) -> DataFrame:
     """Keep, per Evaluation_ID, the row with the smallest ``_row_order``.
 
-    All null IDs form one group. This is a hash aggregate, so each map task
-    keeps only its earliest row per ID before the shuffle (map-side combine);
-    re-delivered rows never cross the network twice.
+    All null IDs form one group. Rows are hash-partitioned by ID once and
+    each partition is sorted by (ID, delivery order); nearly every ID is
+    unique, so a map-side combine would save little, and a sort-based
+    window keeps wide rows out of aggregation buffers.
     """
-    others = [c for c in RAW_COLUMNS if c not in ("Evaluation_ID", "_row_order")]
-    first = F.min(F.struct("_row_order", *others)).alias("_first")
-    return raw.groupBy("Evaluation_ID").agg(first).select(
-        "Evaluation_ID", *[F.col(f"_first.{c}").alias(c) for c in others], F.col("_first._row_order").alias("_row_order")
-    ).select(*RAW_COLUMNS)
+    w = Window.partitionBy("Evaluation_ID").orderBy("_row_order")
+    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*RAW_COLUMNS)
 
 
 def parse_evaluation_dates(df: DataFrame, date_col: str = "Date") -> DataFrame:
@@ -50,16 +49,13 @@ def parse_evaluation_dates(df: DataFrame, date_col: str = "Date") -> DataFrame:
 # ---------------------------------------------------------------- imputation
 
 def value_histogram(df: DataFrame, value: str, keys: tuple = ()) -> DataFrame:
-    """Row count per (keys, value) over non-null values.
+    """Row count per (keys, value) over non-null values; keys may be null.
 
     A histogram is what medians are computed from: it collapses each group to
     at most one row per distinct value before the shuffle, so a hot key that
     holds a third of all rows costs no more than a quiet one.
     """
-    cond = F.col(value).isNotNull()
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def medians_from_histogram(hist: DataFrame, value: str, keys: tuple = (), count_col: str = "_n") -> DataFrame:
@@ -84,17 +80,27 @@ def medians_from_histogram(hist: DataFrame, value: str, keys: tuple = (), count_
     return agg.select(*keys, "_count", ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("_median"))
 
 
-def csat_fill_values(df: DataFrame, config: QualityConfig = DEFAULTS):
-    """Group medians of CSAT per raw (Agent, Process) and the global median."""
-    group = medians_from_histogram(
-        value_histogram(df, "Customer_Satisfaction", ("Agent", "Process")),
-        "Customer_Satisfaction",
-        ("Agent", "Process"),
-    ).where(F.col("_count") >= config.imputation_min_values)
-    overall = medians_from_histogram(value_histogram(df, "Customer_Satisfaction"), "Customer_Satisfaction")
-    return group.select("Agent", "Process", F.col("_median").alias("_group_median")), overall.select(
+def medians_from_csat_histogram(hist: DataFrame, config: QualityConfig = DEFAULTS):
+    """Group medians per (Agent, Process) and the global median from one histogram.
+
+    ``hist`` counts CSAT values per raw (Agent, Process), null keys included;
+    the global histogram is its sum over keys, so one pass over the rows
+    serves both.
+    """
+    v = "Customer_Satisfaction"
+    keyed = hist.where(F.col("Agent").isNotNull() & F.col("Process").isNotNull())
+    group = medians_from_histogram(keyed, v, ("Agent", "Process")).where(
+        F.col("_count") >= config.imputation_min_values
+    ).select("Agent", "Process", F.col("_median").alias("_group_median"))
+    overall = medians_from_histogram(hist.groupBy(v).agg(F.sum("_n").alias("_n")), v).select(
         F.col("_median").alias("_global_median")
     )
+    return group, overall
+
+
+def csat_fill_values(df: DataFrame, config: QualityConfig = DEFAULTS):
+    """Group medians of CSAT per raw (Agent, Process) and the global median."""
+    return medians_from_csat_histogram(value_histogram(df, "Customer_Satisfaction", ("Agent", "Process")), config)
 
 
 def fill_csat(missing: DataFrame, group_medians: DataFrame, global_median: DataFrame) -> DataFrame:
@@ -179,9 +185,19 @@ def finish_clean(df: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
     return derive_columns(normalize_labels(validate_evaluations(df, config), config), config)
 
 
+def deduplicated(raw: DataFrame) -> DataFrame:
+    """Deduplicated rows with parsed dates, computed once for the steps that reuse them."""
+    return materialize(parse_evaluation_dates(dedup_evaluations(raw)))
+
+
 def clean_evaluations(raw: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
-    """The 21-column clean table: one row per distinct ID, invalid rows flagged."""
-    df = impute_missing_values(parse_evaluation_dates(dedup_evaluations(raw)), config)
+    """The 21-column clean table: one row per distinct ID, invalid rows flagged.
+
+    The deduplicated rows feed three consumers (the CSAT histogram, rows with
+    a CSAT, rows without), so they are materialised once rather than
+    recomputed per consumer.
+    """
+    df = impute_missing_values(deduplicated(raw), config)
     return finish_clean(df, config).select(*schema.CLEAN_COLUMNS)
 
 
@@ -195,7 +211,7 @@ def cleaning_audit(raw: DataFrame, config: QualityConfig = DEFAULTS) -> DataFram
         F.count(F.lit(1)).alias("Input_Rows"),
         F.count_distinct(F.struct(*BUSINESS_COLUMNS)).alias("_distinct_rows"),
     )
-    deduped = parse_evaluation_dates(dedup_evaluations(raw))
+    deduped = deduplicated(raw)
     dedup_counts = deduped.agg(
         F.count(F.lit(1)).alias("Total_Rows"),
         F.count_if(F.col("Date").isNull()).alias("Invalid_Dates"),

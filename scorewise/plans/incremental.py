@@ -83,17 +83,9 @@ def read_clean_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _medians(hist: DataFrame, config: QualityConfig):
-    """Group and global CSAT medians from summed histogram partials."""
-    keyed = hist.where(F.col("Agent").isNotNull() & F.col("Process").isNotNull()).groupBy(
-        "Agent", "Process", "Customer_Satisfaction"
-    ).agg(F.sum("_n").alias("_n"))
-    group = cleaning.medians_from_histogram(keyed, "Customer_Satisfaction", ("Agent", "Process")).where(
-        F.col("_count") >= config.imputation_min_values
-    ).select("Agent", "Process", F.col("_median").alias("_group_median"))
-    overall = cleaning.medians_from_histogram(
-        hist.groupBy("Customer_Satisfaction").agg(F.sum("_n").alias("_n")), "Customer_Satisfaction"
-    ).select(F.col("_median").alias("_global_median"))
-    return group, overall
+    """Group and global CSAT medians from histogram partials of several runs."""
+    summed = hist.groupBy("Agent", "Process", "Customer_Satisfaction").agg(F.sum("_n").alias("_n"))
+    return cleaning.medians_from_csat_histogram(summed, config)
 
 
 def _finish(df: DataFrame, config: QualityConfig) -> DataFrame:

@@ -8,6 +8,7 @@ warehouse. A job never invents a machine-local folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return conf or None
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers and cut its lineage.
+
+    With a checkpoint folder on the session (``spark.checkpoint.dir``, shared
+    storage on a cluster) the rows are written there and read back, so a
+    lost executor re-reads them instead of redoing the shuffles above. When
+    no folder is set the rows are persisted on the executors (memory, then
+    local disk) and recomputed from lineage if lost.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
