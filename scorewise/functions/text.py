@@ -12,6 +12,9 @@ from scorewise.config import MISSING_TOKENS
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 # Alternating runs of letters and of non-letters, in any script.
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# Text that normalisation leaves unchanged: no outer white space, and every
+# run of letters is one upper-case letter followed by lower-case letters.
+_ALREADY_NORMAL = r"(?U)^(?!\s)(?:\P{L}|\p{Lu}\p{Ll}*+(?!\p{L}))*+(?<!\s)$"
 
 
 def null_tokens_to_null(c: str | Column, tokens=MISSING_TOKENS) -> Column:
@@ -44,5 +47,11 @@ def title_case(c: str | Column) -> Column:
 
 
 def normalize_label(c: str, null_label: str = "Nan") -> Column:
-    """Strip, title-case, and spell a null as ``null_label``."""
-    return F.coalesce(title_case(strip_spaces(c)), F.lit(null_label))
+    """Strip, title-case, and spell a null as ``null_label``.
+
+    Most exported labels are already in normal form; one regular-expression
+    test lets them skip the split-and-rejoin path.
+    """
+    col = F.col(c)
+    cased = F.when(col.rlike(_ALREADY_NORMAL), col).otherwise(title_case(strip_spaces(col)))
+    return F.coalesce(cased, F.lit(null_label))
