@@ -221,3 +221,27 @@ def agent_dense_rank(clean: DataFrame, min_evaluations: int = 0, slicers: Slicer
         "Agent", "Evaluations", F.col("Score").alias("Avg_QA_Score"),
         F.when(F.col("Score").isNotNull(), rank).cast("int").alias("Rank_QA_Score"),
     )
+
+
+# Narrow views of the BI measures, one per family of measures.
+MEASURE_FAMILIES = {
+    "volume": ("Total_Evaluations", "Agents_Evaluated"),
+    "score": ("Avg_QA_Score", "QA_Score_vs_Target", "QA_Score_Target"),
+    "pass_fail": ("Pass_Rate", "Fail_Rate", "Pass_Rate_Pct"),
+    "critical": ("Critical_Error_Rate", "Critical_Error_Rate_Pct", "Critical_Errors"),
+    "errors": ("Avg_Errors", "Total_Errors"),
+    "csat": ("Avg_CSAT", "CSAT_vs_Target", "CSAT_Target"),
+    "resolution": ("Avg_Resolution_Min", "Max_Resolution_Min", "Min_Resolution_Min"),
+}
+
+
+def bi_measures(
+    clean: DataFrame, family: str, by=("Team",), slicers: Slicers = NO_SLICERS, config: QualityConfig = DEFAULTS
+) -> DataFrame:
+    """One family of BI measures; the optimiser drops the aggregates it does not need."""
+    by = _check_grouping(by)
+    m = bi_measures_by_slice(clean, by, slicers, config).withColumns({
+        "QA_Score_Target": F.lit(config.qa_score_target),
+        "CSAT_Target": F.lit(config.csat_target),
+    })
+    return m.select(*by, *MEASURE_FAMILIES[family])

@@ -31,24 +31,17 @@ from scorewise import schema
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.operators import cleaning
 from scorewise.sources.store import dataset_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from scorewise.sources.tables import path_exists
 
 
 def committed_runs(spark: SparkSession, store: str) -> list[int]:
     """Run numbers whose manifest was fully written (small metadata)."""
     runs = []
     base = f"{store}/manifest"
-    if not _exists(spark, base):
+    if not path_exists(spark, base):
         return runs
     for r in spark.read.parquet(base).select("run").distinct().collect():
-        if _exists(spark, f"{base}/run={r.run}/_SUCCESS"):
+        if path_exists(spark, f"{base}/run={r.run}/_SUCCESS"):
             runs.append(int(r.run))
     return sorted(runs)
 

@@ -26,7 +26,8 @@ from scorewise.operators import (
     trends,
     workbook,
 )
-from scorewise.sources.tables import read_evaluations_table, read_kpi_targets, read_roster
+from scorewise.sources import store
+from scorewise.sources.tables import read_evaluations_table, read_kpi_targets, read_roster, table_path
 
 REPORT_TIME = "1970-01-01T00:00:00"
 
@@ -43,6 +44,19 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_evaluations(_clean(spark, data_dir))
 
 
+def _stored_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    from scorewise.plans.incremental import source_key
+
+    return store.dataset_path(spark, f"{name}/{source_key(table_path(data_dir, 'qa_evaluations'))}")
+
+
+def _store_and_reload(spark: SparkSession, name: str, data_dir: str, df: DataFrame) -> DataFrame:
+    """Write a report as a dataset (replacing an earlier copy) and return the stored rows."""
+    path = _stored_path(spark, name, data_dir)
+    store.write_dataset(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- sources and cleaning
 
 def read_raw_evaluations(spark, data_dir):
@@ -74,7 +88,18 @@ def derive_columns(spark, data_dir):
 
 
 def clean_evaluations(spark, data_dir):
-    return _clean(spark, data_dir)
+    """Build the clean table, store it (all rows, replacing an earlier copy) and return it."""
+    path = _stored_path(spark, "clean_evaluations", data_dir)
+    store.write_clean_table(_clean(spark, data_dir), path)
+    return store.reload_clean_table(spark, path)
+
+
+def reload_clean_table(spark, data_dir, valid_only: bool = False):
+    """Read back the clean table stored by ``clean_evaluations`` for this input."""
+    path = _stored_path(spark, "clean_evaluations", data_dir)
+    if not store.path_exists(spark, path):
+        clean_evaluations(spark, data_dir)
+    return store.reload_clean_table(spark, path, valid_only)
 
 
 def valid_evaluations(spark, data_dir):
@@ -116,7 +141,7 @@ def dq_score(spark, data_dir):
 
 
 def dq_report(spark, data_dir, generated_at: str = REPORT_TIME):
-    return quality.dq_report(_raw(spark, data_dir), generated_at)
+    return _store_and_reload(spark, "dq_report", data_dir, quality.dq_report(_raw(spark, data_dir), generated_at))
 
 
 # ---------------------------------------------------------------- KPIs and scorecards
@@ -190,7 +215,7 @@ def quality_risks(spark, data_dir):
 
 
 def executive_facts(spark, data_dir):
-    return insights.executive_facts_of(_valid(spark, data_dir))
+    return _store_and_reload(spark, "executive_facts", data_dir, insights.executive_facts_of(_valid(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- SQL analyses
@@ -315,6 +340,34 @@ def bi_measures_by_slice(spark, data_dir, by=("Team",), slicers: bi.Slicers = bi
     return bi.bi_measures_by_slice(_clean(spark, data_dir), by, slicers)
 
 
+def measures_volume(spark, data_dir, by=("Team",), slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.bi_measures(_clean(spark, data_dir), "volume", by, slicers)
+
+
+def measures_score(spark, data_dir, by=("Team",), slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.bi_measures(_clean(spark, data_dir), "score", by, slicers)
+
+
+def measures_pass_fail(spark, data_dir, by=("Team",), slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.bi_measures(_clean(spark, data_dir), "pass_fail", by, slicers)
+
+
+def measures_critical(spark, data_dir, by=("Team",), slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.bi_measures(_clean(spark, data_dir), "critical", by, slicers)
+
+
+def measures_errors(spark, data_dir, by=("Team",), slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.bi_measures(_clean(spark, data_dir), "errors", by, slicers)
+
+
+def measures_csat(spark, data_dir, by=("Team",), slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.bi_measures(_clean(spark, data_dir), "csat", by, slicers)
+
+
+def measures_resolution(spark, data_dir, by=("Team",), slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.bi_measures(_clean(spark, data_dir), "resolution", by, slicers)
+
+
 def agents_below_target(spark, data_dir, by=(), slicers: bi.Slicers = bi.NO_SLICERS):
     return bi.agents_below_target(_clean(spark, data_dir), by, slicers)
 

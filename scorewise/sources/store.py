@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise import schema
-from scorewise.sources.tables import require
+from scorewise.sources.tables import path_exists, require
 
 OUTPUT_DIR_CONF = "scorewise.output.dir"
 
@@ -63,19 +63,38 @@ def write_dataset(df: DataFrame, path: str, partition_by: tuple = ()) -> None:
     w.parquet(path)
 
 
-def write_clean_table(df: DataFrame, path: str) -> None:
-    """Store the clean table (invalid rows included), replacing an earlier copy."""
-    write_dataset(df.select(*schema.CLEAN_COLUMNS), path)
+_CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": "\"\"",
+    "dateFormat": "yyyy-MM-dd",
+}
 
 
-def reload_clean_table(spark: SparkSession, path: str, valid_only: bool = False) -> DataFrame:
+def write_clean_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Store the clean table (invalid rows included), replacing an earlier copy.
+
+    ``fmt`` is ``parquet`` (the default) or ``csv`` (header line, text kept
+    exactly, empty text distinct from null).
+    """
+    out = df.select(*schema.CLEAN_COLUMNS)
+    if fmt == "csv":
+        out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    else:
+        write_dataset(out, path)
+
+
+def reload_clean_table(spark: SparkSession, path: str, valid_only: bool = False, fmt: str = "parquet") -> DataFrame:
     """Read a stored clean table back with its declared types.
 
     Fails with a clear error if the table is missing. ``valid_only`` keeps the
-    rows flagged valid; the filter is pushed into the Parquet scan.
+    rows flagged valid; with Parquet the filter is pushed into the scan.
     """
     require(spark, path, "stored clean table")
-    df = spark.read.schema(schema.CLEAN_EVALUATIONS).parquet(path)
+    reader = spark.read.schema(schema.CLEAN_EVALUATIONS)
+    df = reader.options(**_CSV_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
     if valid_only:
         df = df.where(F.col("data_valid"))
     return df.select(*schema.CLEAN_COLUMNS)

@@ -22,7 +22,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a local or remote (Hadoop file system) path exists."""
     if "://" not in path:
         return os.path.exists(path)
     jvm = spark.sparkContext._jvm
@@ -32,11 +33,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise MissingInputError(f"{what} not found at {path}")
 
 
-def _clean_raw_values(df: DataFrame) -> DataFrame:
+def map_missing_values(df: DataFrame) -> DataFrame:
     """Missing-value tokens in text cells and NaN in numbers become null."""
     out = {}
     for f in schema.RAW_EVALUATIONS.fields[:12]:
@@ -56,7 +57,7 @@ def read_raw_evaluations(spark: SparkSession, path: str, keep_load_columns: bool
     """
     require(spark, path, "raw evaluations")
     df = spark.read.schema(schema.RAW_EVALUATIONS).parquet(path)
-    df = _clean_raw_values(df)
+    df = map_missing_values(df)
     cols = list(BUSINESS_COLUMNS) + ["_row_order"]
     if keep_load_columns:
         cols += ["_source_file", "_ingested_at"]
@@ -99,7 +100,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         "_row_order",
         F.col("_split_rank") * F.lit(1 << 33) + F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)),
     )
-    df = _clean_raw_values(df)
+    df = map_missing_values(df)
     return df.select(*BUSINESS_COLUMNS, "_row_order")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from scorewise import schema
 from scorewise.operators.cleaning import RAW_COLUMNS
-from scorewise.sources.tables import _clean_raw_values
+from scorewise.sources.tables import map_missing_values
 
 FIRST_DELIVERY_SCHEMA = (
     "Evaluation_ID bigint, Date string, Agent string, Team string, Supervisor string, Process string, "
@@ -37,7 +37,7 @@ def read_evaluation_stream(spark: SparkSession, source: str, files_per_trigger:
     reader = spark.readStream.schema(schema.RAW_EVALUATIONS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _clean_raw_values(reader.parquet(source)).select(*RAW_COLUMNS)
+    return map_missing_values(reader.parquet(source)).select(*RAW_COLUMNS)
 
 
 def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
