@@ -245,3 +245,138 @@ def bi_measures(
         "CSAT_Target": F.lit(config.csat_target),
     })
     return m.select(*by, *MEASURE_FAMILIES[family])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``clean`` (all rows; see cleaning), without slicers.
+
+def _bi_sql():
+    from scorewise.operators.cleaning import CLEAN_EVALUATIONS_CTE, sql_mean
+
+    pass_n = "count(*) FILTER (WHERE Status = 'Pass')"
+    crit_n = "count(*) FILTER (WHERE Critical_Error = 'Yes')"
+    measures = CLEAN_EVALUATIONS_CTE + f""",
+bi AS (
+  SELECT Team, CAST(count(*) AS BIGINT) AS Total_Evaluations, CAST(count(DISTINCT Agent) AS BIGINT) AS Agents_Evaluated,
+         {sql_mean('Evaluation_Score')} AS Avg_QA_Score,
+         coalesce(CAST({pass_n} AS DOUBLE) / nullif(count(*), 0), 0.0) AS Pass_Rate,
+         coalesce(CAST({crit_n} AS DOUBLE) / nullif(count(*), 0), 0.0) AS Critical_Error_Rate,
+         CAST({crit_n} AS BIGINT) AS Critical_Errors, {sql_mean('Errors')} AS Avg_Errors, CAST(sum(Errors) AS BIGINT) AS Total_Errors,
+         {sql_mean('Customer_Satisfaction')} AS Avg_CSAT, {sql_mean('Resolution_Time_Min')} AS Avg_Resolution_Min,
+         max(Resolution_Time_Min) AS Max_Resolution_Min, min(Resolution_Time_Min) AS Min_Resolution_Min
+  FROM clean GROUP BY Team
+),
+m AS (
+  SELECT Team, Total_Evaluations, Agents_Evaluated, Avg_QA_Score, Avg_QA_Score - CAST(85 AS DOUBLE) AS QA_Score_vs_Target,
+         CAST(85 AS DOUBLE) AS QA_Score_Target, CAST(Pass_Rate AS DOUBLE) AS Pass_Rate, CAST(1 AS DOUBLE) - Pass_Rate AS Fail_Rate,
+         Pass_Rate * CAST(100 AS DOUBLE) AS Pass_Rate_Pct, CAST(Critical_Error_Rate AS DOUBLE) AS Critical_Error_Rate,
+         Critical_Error_Rate * CAST(100 AS DOUBLE) AS Critical_Error_Rate_Pct, Critical_Errors, Avg_Errors, Total_Errors,
+         Avg_CSAT, Avg_CSAT - CAST(4.2 AS DOUBLE) AS CSAT_vs_Target, CAST(4.2 AS DOUBLE) AS CSAT_Target,
+         Avg_Resolution_Min, Max_Resolution_Min, Min_Resolution_Min
+  FROM bi
+)
+"""
+    agents = CLEAN_EVALUATIONS_CTE + f""",
+a AS (SELECT Agent, CAST(count(*) AS BIGINT) AS Evaluations, {sql_mean('Evaluation_Score')} AS Score FROM clean GROUP BY Agent)
+"""
+    strip = r"regexp_replace({}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+    calendar = CLEAN_EVALUATIONS_CTE + """,
+b AS (SELECT min(Date) AS lo, max(Date) AS hi FROM clean),
+d AS (SELECT CAST(unnest(generate_series(make_date(year(lo), 1, 1), make_date(year(hi), 12, 31), INTERVAL 1 DAY)) AS DATE) AS Date
+      FROM b WHERE lo IS NOT NULL),
+cal AS (
+  SELECT Date, CAST(year(Date) AS INTEGER) AS Year, CAST(month(Date) AS INTEGER) AS Month_Number, monthname(Date) AS Month_Name,
+         'Q' || CAST(quarter(Date) AS VARCHAR) AS Quarter,
+         CAST(floor((dayofyear(Date) - 1 + isodow(make_date(year(Date), 1, 1)) - 1) / 7) + 1 AS INTEGER) AS Week,
+         dayname(Date) AS Day_of_Week, isodow(Date) <= 5 AS Is_Weekday
+  FROM d
+)
+"""
+    fam = {k: ", ".join(("Team",) + v) for k, v in MEASURE_FAMILIES.items()}
+    return {
+        "BI_MEASURES_BY_SLICE_SQL": measures + """
+SELECT Team, Total_Evaluations, Agents_Evaluated, Avg_QA_Score, QA_Score_vs_Target, Pass_Rate, Fail_Rate, Pass_Rate_Pct,
+       Critical_Error_Rate, Critical_Error_Rate_Pct, Critical_Errors, Avg_Errors, Total_Errors, Avg_CSAT, CSAT_vs_Target,
+       Avg_Resolution_Min, Max_Resolution_Min, Min_Resolution_Min FROM m
+""",
+        **{f"MEASURES_{k.upper()}_SQL": measures + f"SELECT {cols} FROM m" for k, cols in fam.items()},
+        "STATUS_BANDS_SQL": measures + """,
+t AS (
+  SELECT max(CASE WHEN KPI = 'Average QA Score' THEN Green_From END) AS qg, max(CASE WHEN KPI = 'Average QA Score' THEN Amber_From END) AS qa,
+         max(CASE WHEN KPI = 'Average CSAT' THEN Green_From END) AS cg, max(CASE WHEN KPI = 'Average CSAT' THEN Amber_From END) AS ca,
+         max(CASE WHEN KPI = 'Pass Rate' THEN Green_From END) AS pg, max(CASE WHEN KPI = 'Critical Error Rate' THEN Green_From END) AS kg
+  FROM kpi_targets
+)
+SELECT Team,
+       CASE WHEN coalesce(Avg_QA_Score, 0) >= qg THEN 'Green' WHEN coalesce(Avg_QA_Score, 0) >= qa THEN 'Amber' ELSE 'Red' END AS QA_Color,
+       CASE WHEN coalesce(Pass_Rate_Pct, 0) >= pg THEN 'Green' ELSE 'Red' END AS Pass_Color,
+       CASE WHEN coalesce(Critical_Error_Rate_Pct, 0) < kg THEN 'Green' ELSE 'Red' END AS Critical_Color,
+       CASE WHEN coalesce(Avg_CSAT, 0) >= cg THEN 'Green' WHEN coalesce(Avg_CSAT, 0) >= ca THEN 'Amber' ELSE 'Red' END AS CSAT_Color
+FROM m CROSS JOIN t
+""",
+        "AGENTS_BELOW_TARGET_SQL": agents + "SELECT CAST(count(*) FILTER (WHERE Score < 85) AS BIGINT) AS Agents_Below_Target FROM a",
+        "TOP_AGENT_TIES_SQL": agents + "SELECT Agent, Score FROM a WHERE Score = (SELECT max(Score) FROM a)",
+        "BEST_WORST_AGENT_SQL": agents + """,
+s AS (SELECT * FROM a WHERE Score IS NOT NULL)
+SELECT (SELECT Agent FROM s ORDER BY Score DESC, Agent LIMIT 1) AS Top_Agent, (SELECT Score FROM s ORDER BY Score DESC, Agent LIMIT 1) AS Top_Score,
+       (SELECT Agent FROM s ORDER BY Score ASC, Agent LIMIT 1) AS Bottom_Agent, (SELECT Score FROM s ORDER BY Score ASC, Agent LIMIT 1) AS Bottom_Score
+""",
+        "AGENT_DENSE_RANK_SQL": agents + """
+SELECT Agent, Evaluations, Score AS Avg_QA_Score,
+       CASE WHEN Score IS NOT NULL THEN CAST(dense_rank() OVER (ORDER BY Score DESC NULLS LAST) AS INTEGER) END AS Rank_QA_Score
+FROM a
+""",
+        "AGENT_MATRIX_SQL": CLEAN_EVALUATIONS_CTE + f""",
+a AS (
+  SELECT Agent, Team, Supervisor, CAST(count(*) AS BIGINT) AS Evaluations, {sql_mean('Evaluation_Score')} AS QA_Score,
+         CAST({pass_n} AS DOUBLE) * 100.0 / nullif(count(*), 0) AS Pass_Rate_Pct, {sql_mean('Customer_Satisfaction')} AS CSAT,
+         {sql_mean('Errors')} AS Avg_Errors, CAST({crit_n} AS BIGINT) AS Critical_Errors,
+         {sql_mean('Resolution_Time_Min')} AS Resolution_Time
+  FROM clean GROUP BY Agent, Team, Supervisor
+)
+SELECT *, CASE WHEN QA_Score >= 95 THEN 'Green' WHEN QA_Score >= 85 THEN 'Amber' ELSE 'Red' END AS QA_Band,
+       CASE WHEN Critical_Errors = 0 THEN 'Green' ELSE 'Red' END AS Critical_Band
+FROM a
+""",
+        "CALENDAR_TABLE_SQL": calendar + "SELECT * FROM cal",
+        "CALENDAR_TREND_SQL": calendar + f"""
+SELECT c.Year, c.Month_Number, c.Month_Name, CAST(count(*) AS BIGINT) AS Total_Evaluations,
+       {sql_mean('f.Evaluation_Score')} AS Avg_QA_Score, {sql_mean('f.Customer_Satisfaction')} AS Avg_CSAT,
+       {sql_mean('f.Resolution_Time_Min')} AS Avg_Resolution_Min
+FROM clean f JOIN cal c ON f.Date = c.Date GROUP BY c.Year, c.Month_Number, c.Month_Name
+""",
+        "ROSTER_ENRICHED_AGENTS_SQL": CLEAN_EVALUATIONS_CTE + f""",
+r AS (SELECT DISTINCT * FROM qa_agents),
+j AS (
+  SELECT v.Evaluation_ID, v.Date, v.Agent, v.Team, r.Agent_ID, r.Team AS Roster_Team, r.Supervisor AS Roster_Supervisor, r.Site,
+         row_number() OVER (PARTITION BY v.Evaluation_ID, v.Date, v.Agent, v.Team
+                            ORDER BY r.Agent_ID ASC NULLS LAST, r.Valid_From DESC NULLS LAST) AS rn
+  FROM valid v LEFT JOIN r
+    ON lower({strip.format('r.Agent')}) = lower({strip.format('v.Agent')})
+   AND r.Valid_From <= v.Date AND (r.Valid_To IS NULL OR v.Date < r.Valid_To)
+)
+SELECT Evaluation_ID, Date, Agent, Team, Agent_ID, Roster_Team, Roster_Supervisor, Site,
+       CASE WHEN Agent_ID IS NOT NULL THEN lower(Team) = lower(Roster_Team) END AS Team_Matches
+FROM j WHERE rn = 1
+""",
+    }
+
+
+_STATEMENTS = _bi_sql()
+BI_MEASURES_BY_SLICE_SQL = _STATEMENTS["BI_MEASURES_BY_SLICE_SQL"]
+MEASURES_VOLUME_SQL = _STATEMENTS["MEASURES_VOLUME_SQL"]
+MEASURES_SCORE_SQL = _STATEMENTS["MEASURES_SCORE_SQL"]
+MEASURES_PASS_FAIL_SQL = _STATEMENTS["MEASURES_PASS_FAIL_SQL"]
+MEASURES_CRITICAL_SQL = _STATEMENTS["MEASURES_CRITICAL_SQL"]
+MEASURES_ERRORS_SQL = _STATEMENTS["MEASURES_ERRORS_SQL"]
+MEASURES_CSAT_SQL = _STATEMENTS["MEASURES_CSAT_SQL"]
+MEASURES_RESOLUTION_SQL = _STATEMENTS["MEASURES_RESOLUTION_SQL"]
+STATUS_BANDS_SQL = _STATEMENTS["STATUS_BANDS_SQL"]
+AGENTS_BELOW_TARGET_SQL = _STATEMENTS["AGENTS_BELOW_TARGET_SQL"]
+TOP_AGENT_TIES_SQL = _STATEMENTS["TOP_AGENT_TIES_SQL"]
+BEST_WORST_AGENT_SQL = _STATEMENTS["BEST_WORST_AGENT_SQL"]
+AGENT_DENSE_RANK_SQL = _STATEMENTS["AGENT_DENSE_RANK_SQL"]
+AGENT_MATRIX_SQL = _STATEMENTS["AGENT_MATRIX_SQL"]
+CALENDAR_TABLE_SQL = _STATEMENTS["CALENDAR_TABLE_SQL"]
+CALENDAR_TREND_SQL = _STATEMENTS["CALENDAR_TREND_SQL"]
+ROSTER_ENRICHED_AGENTS_SQL = _STATEMENTS["ROSTER_ENRICHED_AGENTS_SQL"]

@@ -8,6 +8,9 @@ from pyspark.sql.window import Window
 
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.functions.numeric import safe_corr
+from scorewise.operators.cleaning import CLEAN_EVALUATIONS_CTE
+from scorewise.operators.performance import PROCESS_PERFORMANCE_SQL
+from scorewise.operators.trends import MONTHLY_TREND_SQL
 
 
 def monthly_vs_target(monthly: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
@@ -78,3 +81,24 @@ def error_distribution(valid: DataFrame) -> DataFrame:
     e = valid.groupBy("Errors").agg(F.count(F.lit(1)).cast("long").alias("Evaluations"))
     b = F.when(F.col("Errors") == 0, F.lit("0")).when(F.col("Errors") <= 2, F.lit("1-2")).otherwise(F.lit("3+"))
     return e.select("Errors", "Evaluations", b.alias("Error_Band"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+MONTHLY_VS_TARGET_SQL = f"""
+SELECT Year, Month, Month_Name, Avg_QA_Score, CAST(85 AS DOUBLE) AS QA_Target, coalesce(Avg_QA_Score >= 85, false) AS QA_Meets,
+       Avg_CSAT, CAST(4.2 AS DOUBLE) AS CSAT_Target, coalesce(Avg_CSAT >= 4.2, false) AS CSAT_Meets,
+       (Year * 100 + Month) = max(Year * 100 + Month) OVER () AS Is_Latest
+FROM ({MONTHLY_TREND_SQL})
+"""
+
+PROCESS_VS_TARGET_SQL = f"""
+SELECT Process, Critical_Error_Rate, CAST(2 AS DOUBLE) AS Target, coalesce(Critical_Error_Rate < 2, false) AS Meets_Target
+FROM ({PROCESS_PERFORMANCE_SQL})
+"""
+
+ERROR_DISTRIBUTION_SQL = CLEAN_EVALUATIONS_CTE + """
+SELECT Errors, CAST(count(*) AS BIGINT) AS Evaluations,
+       CASE WHEN Errors = 0 THEN '0' WHEN Errors <= 2 THEN '1-2' ELSE '3+' END AS Error_Band
+FROM valid GROUP BY Errors
+"""

@@ -346,9 +346,8 @@ normalized AS (
                     {_norm('Critical_Error')}, {_norm('Status')})
   FROM validated
 ),
-clean AS (
-  SELECT Evaluation_ID, Date, Agent, Team, Supervisor, Process, Evaluation_Score, Errors,
-         Critical_Error, Customer_Satisfaction, Resolution_Time_Min, Status, data_valid,
+derived AS (
+  SELECT *,
          CAST(weekofyear(Date) AS INTEGER) AS Week, CAST(month(Date) AS INTEGER) AS Month,
          monthname(Date) AS Month_Name, CAST(year(Date) AS INTEGER) AS Year, dayname(Date) AS Day_of_Week,
          CASE WHEN Evaluation_Score >= 95 THEN 'Excellent' WHEN Evaluation_Score >= 90 THEN 'Good'
@@ -358,8 +357,30 @@ clean AS (
          CAST(CASE WHEN Status = 'Pass' THEN 1 ELSE 0 END AS INTEGER) AS Pass_Flag
   FROM normalized
 ),
+clean AS (SELECT * EXCLUDE (_row_order) FROM derived),
 valid AS (SELECT * FROM clean WHERE data_valid)
 """
 
 CLEAN_EVALUATIONS_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM clean"
+READ_RAW_EVALUATIONS_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM raw"
+DEDUP_EVALUATIONS_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM dedup"
+PARSE_EVALUATION_DATES_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM dated"
+IMPUTE_MISSING_VALUES_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM imputed"
+VALIDATE_EVALUATIONS_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM validated"
+NORMALIZE_LABELS_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM normalized"
+DERIVE_COLUMNS_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM derived"
+
+CLEANING_AUDIT_SQL = CLEAN_EVALUATIONS_CTE + f"""
+SELECT CAST((SELECT count(*) FROM raw) AS BIGINT) AS Input_Rows,
+       CAST((SELECT count(*) FROM raw) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(BUSINESS_COLUMNS)} FROM raw)) AS BIGINT)
+         AS Identical_Rows_Removed,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT {', '.join(BUSINESS_COLUMNS)} FROM raw)) - (SELECT count(*) FROM dedup) AS BIGINT)
+         AS Duplicate_IDs_Removed,
+       CAST((SELECT count(*) FILTER (WHERE Date IS NULL) FROM dated) AS BIGINT) AS Invalid_Dates,
+       CAST((SELECT count(*) FILTER (WHERE Supervisor IS NULL) FROM dated) AS BIGINT) AS Supervisors_Filled,
+       CAST((SELECT count(Customer_Satisfaction) FROM imputed) - (SELECT count(Customer_Satisfaction) FROM dated) AS BIGINT) AS CSAT_Filled,
+       CAST((SELECT count(*) FILTER (WHERE data_valid) FROM clean) AS BIGINT) AS Valid_Rows,
+       CAST((SELECT count(*) FILTER (WHERE NOT data_valid) FROM clean) AS BIGINT) AS Invalid_Rows,
+       CAST((SELECT count(*) FROM clean) AS BIGINT) AS Total_Rows
+"""
 VALID_EVALUATIONS_SQL = CLEAN_EVALUATIONS_CTE + "SELECT * FROM valid"

@@ -142,3 +142,46 @@ def executive_facts_of(valid: DataFrame) -> DataFrame:
         stats.correlation_analysis(valid),
         quality_risks(summary),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _first_last_sql() -> str:
+    from scorewise.operators.cleaning import sql_round_even
+    from scorewise.operators.trends import MONTHLY_TREND_SQL
+
+    return f"""
+WITH m AS ({MONTHLY_TREND_SQL}),
+a AS (SELECT count(*) AS n, arg_min(struct_pack(y := Year, m := Month, s := Avg_QA_Score), Year * 100 + Month) AS f,
+             arg_max(struct_pack(y := Year, m := Month, s := Avg_QA_Score), Year * 100 + Month) AS l FROM m)
+SELECT CASE WHEN f IS NOT NULL THEN printf('%04d-%02d', f.y, f.m) END AS First_Period,
+       CASE WHEN l IS NOT NULL THEN printf('%04d-%02d', l.y, l.m) END AS Last_Period,
+       f.s AS First_Score, l.s AS Last_Score,
+       CASE WHEN n >= 2 THEN {sql_round_even('l.s - f.s')} END AS Difference,
+       CASE WHEN n < 2 THEN 'Insufficient Data' WHEN l.s > f.s THEN 'Improving' WHEN l.s < f.s THEN 'Declining'
+            ELSE 'Stable' END AS Direction
+FROM a
+"""
+
+
+def _quality_risks_sql() -> str:
+    from scorewise.operators.kpis import KPI_SUMMARY_SQL
+
+    return f"""
+WITH s AS ({KPI_SUMMARY_SQL}),
+c AS (
+  SELECT 1 AS Priority, 'Critical Error Rate' AS KPI, critical_error_rate AS Value, 2.0 AS Target, NOT crit_err_on_target AS missed FROM s
+  UNION ALL SELECT 2, 'Average QA Score', average_qa_score, 85.0, NOT qa_score_on_target FROM s
+  UNION ALL SELECT 3, 'Pass Rate', pass_rate, 85.0, NOT pass_rate_on_target FROM s
+  UNION ALL SELECT 4, 'Average CSAT', average_csat, 4.2, NOT csat_on_target FROM s
+),
+m AS (SELECT * FROM c WHERE missed)
+SELECT CAST(Priority AS INTEGER) AS Priority, KPI, CAST(Value AS DOUBLE) AS Value, CAST(Target AS DOUBLE) AS Target,
+       Priority = min(Priority) OVER () AS Is_Main_Risk FROM m
+UNION ALL
+SELECT 0, 'All Clear', NULL, NULL, true WHERE NOT EXISTS (SELECT 1 FROM m)
+"""
+
+
+FIRST_LAST_MONTH_SQL = _first_last_sql()
+QUALITY_RISKS_SQL = _quality_risks_sql()

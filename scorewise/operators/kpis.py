@@ -206,3 +206,51 @@ SELECT c.QA_Category, CAST(count(v.QA_Category) AS BIGINT) AS Count,
 FROM cats c CROSS JOIN n LEFT JOIN valid v ON v.QA_Category = c.QA_Category
 GROUP BY c.QA_Category, c.Sort_Order
 """
+
+KPI_TABLE_SQL = f"""
+WITH s AS ({KPI_SUMMARY_SQL}),
+v AS (
+  SELECT * FROM (VALUES ('Total Evaluations', 1), ('Average QA Score', 2), ('Pass Rate', 3), ('Fail Rate', 4),
+                        ('Critical Error Rate', 5), ('Average Errors per Evaluation', 6), ('Average CSAT', 7),
+                        ('Average Resolution Time', 8)) t(KPI, i)
+),
+r AS (
+  SELECT v.KPI,
+         CASE v.i WHEN 1 THEN CAST(s.total_evaluations AS DOUBLE) WHEN 2 THEN s.average_qa_score WHEN 3 THEN s.pass_rate
+                  WHEN 4 THEN s.fail_rate WHEN 5 THEN s.critical_error_rate WHEN 6 THEN s.average_errors
+                  WHEN 7 THEN s.average_csat ELSE s.average_resolution_time END AS Value,
+         CASE v.i WHEN 2 THEN s.qa_score_on_target WHEN 3 THEN s.pass_rate_on_target WHEN 4 THEN s.pass_rate_on_target
+                  WHEN 5 THEN s.crit_err_on_target WHEN 7 THEN s.csat_on_target END AS on_t
+  FROM v CROSS JOIN s
+)
+SELECT r.KPI, r.Value,
+       CASE WHEN t.Unit = 'count' THEN 'N/A' WHEN t.Target IS NULL THEN 'Trend Analysis'
+            ELSE t.Comparison || ' ' || regexp_replace(CAST(t.Target AS VARCHAR), '\\.0$', '')
+                 || CASE WHEN t.Unit = '%' THEN '%' ELSE '' END END AS Target,
+       CASE WHEN t.Unit = 'count' THEN 'N/A' WHEN t.Target IS NULL THEN 'Monitor'
+            WHEN coalesce(r.on_t, false) THEN 'On Target'
+            WHEN t.Comparison = '<' THEN 'Above Target' ELSE 'Below Target' END AS Status,
+       t.Unit
+FROM r JOIN kpi_targets t ON t.KPI = r.KPI
+"""
+
+KPI_CARDS_SQL = CLEAN_EVALUATIONS_CTE + f""",
+a AS (
+  SELECT CAST(count(*) AS DOUBLE) AS total, {sql_mean('Evaluation_Score')} AS score,
+         CAST(sum(Pass_Flag) AS DOUBLE) / nullif(count(*), 0) AS pm, CAST(sum(Critical_Error_Flag) AS DOUBLE) / nullif(count(*), 0) AS cm,
+         {sql_mean('Errors')} AS errors, {sql_mean('Customer_Satisfaction')} AS csat, {sql_mean('Resolution_Time_Min')} AS minutes,
+         min(Date) AS Period_Start, max(Date) AS Period_End
+  FROM valid
+),
+c AS (
+  SELECT 'Total Evaluations' AS KPI, total AS v, 'N/A' AS Target, 'N/A' AS Status, 'count' AS Unit, Period_Start, Period_End FROM a
+  UNION ALL SELECT 'Average QA Score', score, '>= 85', CASE WHEN coalesce(score >= 85, false) THEN 'On Target' ELSE 'Below' END, '%', Period_Start, Period_End FROM a
+  UNION ALL SELECT 'Pass Rate', pm * 100.0, '>= 85', CASE WHEN coalesce(pm * 100.0 >= 85, false) THEN 'On Target' ELSE 'Below' END, '%', Period_Start, Period_End FROM a
+  UNION ALL SELECT 'Fail Rate', (1.0 - pm) * 100.0, '< 15', 'N/A', '%', Period_Start, Period_End FROM a
+  UNION ALL SELECT 'Critical Error Rate', cm * 100.0, '< 2', CASE WHEN coalesce(cm * 100.0 < 2, false) THEN 'On Target' ELSE 'Above' END, '%', Period_Start, Period_End FROM a
+  UNION ALL SELECT 'Average Errors / Eval', errors, 'N/A', 'Monitor', 'count', Period_Start, Period_End FROM a
+  UNION ALL SELECT 'Average CSAT', csat, '>= 4.2', CASE WHEN coalesce(csat >= 4.2, false) THEN 'On Target' ELSE 'Below' END, '1–5', Period_Start, Period_End FROM a
+  UNION ALL SELECT 'Average Resolution Time', minutes, 'Trend', 'Monitor', 'minutes', Period_Start, Period_End FROM a
+)
+SELECT KPI, {sql_round_even('v')} AS Result, Target, Status, Unit, Period_Start, Period_End FROM c
+"""

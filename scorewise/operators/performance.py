@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from scorewise.config import DEFAULTS, QualityConfig
+from scorewise.operators.cleaning import CLEAN_EVALUATIONS_CTE, sql_flag_pct, sql_mean, sql_round_even
 from scorewise.operators.measures import PANDAS, pick, summarize
 
 
@@ -94,3 +95,71 @@ def riskiest_process(processes: DataFrame) -> DataFrame:
     return processes.where(F.col("Rank_Order") == 1).select(
         "Process", "Critical_Error_Rate", "Total_Critical_Errors", "Evaluations"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the scorecards over ``valid`` (see cleaning).
+
+def _e(x: str) -> str:
+    return sql_round_even(x)
+
+
+_AGENTS_CTE = f""",
+agents AS (
+  SELECT Agent, Team, Supervisor, CAST(count(Evaluation_ID) AS BIGINT) AS Evaluations,
+         {_e(sql_mean('Evaluation_Score'))} AS Avg_QA_Score, {_e(sql_flag_pct('Pass_Flag'))} AS Pass_Rate,
+         {_e(sql_mean('Customer_Satisfaction'))} AS Avg_CSAT, CAST(sum(Errors) AS BIGINT) AS Total_Errors,
+         {_e(sql_mean('Errors'))} AS Avg_Errors, CAST(sum(Critical_Error_Flag) AS BIGINT) AS Total_Critical_Errors,
+         {_e(sql_flag_pct('Critical_Error_Flag'))} AS Critical_Error_Rate,
+         {_e(sql_mean('Resolution_Time_Min'))} AS Avg_Resolution_Time
+  FROM valid GROUP BY Agent, Team, Supervisor
+),
+scorecards AS (
+  SELECT *, Evaluations >= 30 AS Eligible_for_Ranking, coalesce(Avg_QA_Score < 85, false) AS QA_Below_Target FROM agents
+)
+"""
+
+TEAM_PERFORMANCE_SQL = CLEAN_EVALUATIONS_CTE + f"""
+SELECT *, coalesce(Avg_QA_Score >= 85, false) AS QA_On_Target, coalesce(Pass_Rate >= 85, false) AS Pass_On_Target,
+       coalesce(Critical_Error_Rate < 2, false) AS CritErr_On_Target, coalesce(Avg_CSAT >= 4.2, false) AS CSAT_On_Target,
+       CAST(row_number() OVER (ORDER BY Avg_QA_Score DESC NULLS LAST, Team) AS INTEGER) AS Rank_Order
+FROM (SELECT Team, CAST(count(Evaluation_ID) AS BIGINT) AS Evaluations, {_e(sql_mean('Evaluation_Score'))} AS Avg_QA_Score,
+             {_e(sql_flag_pct('Pass_Flag'))} AS Pass_Rate, {_e(sql_flag_pct('Critical_Error_Flag'))} AS Critical_Error_Rate,
+             {_e(sql_mean('Customer_Satisfaction'))} AS Avg_CSAT, {_e(sql_mean('Resolution_Time_Min'))} AS Avg_Resolution_Time
+      FROM valid GROUP BY Team)
+"""
+
+PROCESS_PERFORMANCE_SQL = CLEAN_EVALUATIONS_CTE + f"""
+SELECT *, CAST(row_number() OVER (ORDER BY Critical_Error_Rate DESC NULLS LAST, Process) AS INTEGER) AS Rank_Order
+FROM (SELECT Process, CAST(count(Evaluation_ID) AS BIGINT) AS Evaluations, {_e(sql_mean('Evaluation_Score'))} AS Avg_QA_Score,
+             CAST(sum(Errors) AS BIGINT) AS Total_Errors, {_e(sql_mean('Errors'))} AS Avg_Errors,
+             CAST(sum(Critical_Error_Flag) AS BIGINT) AS Total_Critical_Errors,
+             {_e(sql_flag_pct('Critical_Error_Flag'))} AS Critical_Error_Rate,
+             {_e(sql_mean('Customer_Satisfaction'))} AS Avg_CSAT, {_e(sql_mean('Resolution_Time_Min'))} AS Avg_Resolution_Time
+      FROM valid GROUP BY Process)
+"""
+
+AGENT_PERFORMANCE_SQL = CLEAN_EVALUATIONS_CTE + _AGENTS_CTE + "SELECT * FROM scorecards"
+
+TOP_AGENTS_SQL = CLEAN_EVALUATIONS_CTE + _AGENTS_CTE + """
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY Avg_QA_Score DESC NULLS LAST, Agent, Team, Supervisor) AS INTEGER) AS Position
+  FROM scorecards WHERE Eligible_for_Ranking) WHERE Position <= 10
+"""
+
+BOTTOM_AGENTS_SQL = CLEAN_EVALUATIONS_CTE + _AGENTS_CTE + """
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY Avg_QA_Score ASC NULLS LAST, Agent, Team, Supervisor) AS INTEGER) AS Position
+  FROM scorecards WHERE Eligible_for_Ranking) WHERE Position <= 10
+"""
+
+AGENT_ELIGIBILITY_SQL = CLEAN_EVALUATIONS_CTE + _AGENTS_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS Agent_Groups, CAST(count(*) FILTER (WHERE Eligible_for_Ranking) AS BIGINT) AS Eligible_Agents,
+       CAST(count(*) FILTER (WHERE Eligible_for_Ranking AND QA_Below_Target) AS BIGINT) AS Eligible_Below_Target,
+       CAST(30 AS INTEGER) AS Min_Evaluations
+FROM scorecards
+"""
+
+RISKIEST_PROCESS_SQL = f"""
+SELECT Process, Critical_Error_Rate, Total_Critical_Errors, Evaluations FROM ({PROCESS_PERFORMANCE_SQL}) WHERE Rank_Order = 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.functions.numeric import band, round_even
+from scorewise.operators.cleaning import CLEAN_EVALUATIONS_CTE, sql_flag_pct, sql_mean, sql_round_even
 from scorewise.operators.measures import PANDAS, pick, summarize
 
 _SHEET_MEASURES = ("Evaluations", "Avg_QA_Score", "Pass_Rate", "Critical_Error_Rate", "Avg_CSAT", "Avg_Resolution_Time")
@@ -71,3 +72,48 @@ def monthly_trend_labels(valid: DataFrame, config: QualityConfig = DEFAULTS) ->
         "Avg_CSAT", "CSAT_MoM_Change", "Avg_Resolution_Min", trend.alias("Trend"),
         score_band(F.col("Avg_QA_Score")).alias("Score_Band"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_SHEET_SQL = ", ".join([
+    "CAST(count(Evaluation_ID) AS BIGINT) AS Evaluations",
+    f"{sql_round_even(sql_mean('Evaluation_Score'))} AS Avg_QA_Score",
+    f"{sql_round_even(sql_flag_pct('Pass_Flag'))} AS Pass_Rate",
+    f"{sql_round_even(sql_flag_pct('Critical_Error_Flag'))} AS Critical_Error_Rate",
+    f"{sql_round_even(sql_mean('Customer_Satisfaction'))} AS Avg_CSAT",
+    f"{sql_round_even(sql_mean('Resolution_Time_Min'))} AS Avg_Resolution_Min",
+])
+_BAND_SQL = "CASE WHEN Avg_QA_Score >= 90 THEN 'Green' WHEN Avg_QA_Score >= 85 THEN 'Yellow' ELSE 'Red' END"
+
+TEAM_RANKED_SQL = CLEAN_EVALUATIONS_CTE + f"""
+SELECT CAST(row_number() OVER (ORDER BY Avg_QA_Score DESC NULLS LAST, Team) AS INTEGER) AS Rank, Team, Evaluations,
+       Avg_QA_Score, Pass_Rate, Critical_Error_Rate, Avg_CSAT, Avg_Resolution_Min,
+       CASE WHEN Avg_QA_Score >= 85 THEN 'On Target' ELSE 'Below Target' END AS QA_Status, {_BAND_SQL} AS Score_Band
+FROM (SELECT Team, {_SHEET_SQL} FROM valid GROUP BY Team)
+"""
+
+AGENT_RANKED_EXTREMES_SQL = CLEAN_EVALUATIONS_CTE + f""",
+a AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY Avg_QA_Score DESC NULLS LAST, Agent, Team, Supervisor) AS INTEGER) AS Global_Rank,
+         count(*) OVER () AS n
+  FROM (SELECT Agent, Team, Supervisor, {_SHEET_SQL} FROM valid GROUP BY Agent, Team, Supervisor) WHERE Evaluations >= 30
+)
+SELECT 'TOP 10' AS Section, Global_Rank, Agent, Team, Supervisor, Evaluations, Avg_QA_Score, Pass_Rate, Avg_CSAT,
+       Critical_Error_Rate, Avg_Resolution_Min, {_BAND_SQL} AS Score_Band FROM a WHERE Global_Rank <= 10
+UNION ALL
+SELECT 'BOTTOM 10', Global_Rank, Agent, Team, Supervisor, Evaluations, Avg_QA_Score, Pass_Rate, Avg_CSAT,
+       Critical_Error_Rate, Avg_Resolution_Min, {_BAND_SQL} FROM a WHERE Global_Rank > n - 10
+"""
+
+MONTHLY_TREND_LABELS_SQL = CLEAN_EVALUATIONS_CTE + f""",
+m AS (SELECT Year, Month, Month_Name, {_SHEET_SQL} FROM valid GROUP BY Year, Month, Month_Name),
+l AS (SELECT *, {sql_round_even('Avg_QA_Score - lag(Avg_QA_Score) OVER (ORDER BY Year, Month)')} AS QA_MoM_Change,
+             {sql_round_even('Avg_CSAT - lag(Avg_CSAT) OVER (ORDER BY Year, Month)')} AS CSAT_MoM_Change FROM m)
+SELECT Year, Month, Month_Name, Evaluations, Avg_QA_Score, QA_MoM_Change, Pass_Rate, Critical_Error_Rate, Avg_CSAT,
+       CSAT_MoM_Change, Avg_Resolution_Min,
+       CASE WHEN QA_MoM_Change > 0.5 THEN 'Improving' WHEN QA_MoM_Change < -0.5 THEN 'Declining'
+            WHEN QA_MoM_Change IS NOT NULL THEN 'Stable' END AS Trend,
+       {_BAND_SQL} AS Score_Band
+FROM l
+"""
