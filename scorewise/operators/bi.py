@@ -144,19 +144,25 @@ def _target_bands(targets: DataFrame) -> DataFrame:
 
 
 def status_bands(team_measures: DataFrame, targets: DataFrame) -> DataFrame:
-    """Green, amber or red per team; thresholds come from the targets table."""
-    one = F.lit(0)
-    t = team_measures.withColumn("_k", one).join(F.broadcast(_target_bands(targets).withColumn("_k", one)), "_k", "left")
+    """Green, amber or red per team; thresholds come from the targets table.
+
+    The thresholds are six numbers of the small KPI dimension table, read
+    once and applied as literals.
+    """
+    b = _target_bands(targets).first()
+
+    def lit(name: str) -> Column:
+        return F.lit(b[name]).cast("double")
 
     def three(value: str, g: str, a: str) -> Column:
         x = F.coalesce(F.col(value), F.lit(0.0))
-        return F.when(x >= F.col(g), F.lit("Green")).when(x >= F.col(a), F.lit("Amber")).otherwise(F.lit("Red"))
+        return F.when(x >= lit(g), F.lit("Green")).when(x >= lit(a), F.lit("Amber")).otherwise(F.lit("Red"))
 
     qa = three("Avg_QA_Score", "_qa_g", "_qa_a")
     cs = three("Avg_CSAT", "_cs_g", "_cs_a")
-    ps = F.when(F.coalesce(F.col("Pass_Rate_Pct"), F.lit(0.0)) >= F.col("_pass_g"), F.lit("Green")).otherwise(F.lit("Red"))
-    cr = F.when(F.coalesce(F.col("Critical_Error_Rate_Pct"), F.lit(0.0)) < F.col("_crit_g"), F.lit("Green")).otherwise(F.lit("Red"))
-    return t.select("Team", qa.alias("QA_Color"), ps.alias("Pass_Color"), cr.alias("Critical_Color"), cs.alias("CSAT_Color"))
+    ps = F.when(F.coalesce(F.col("Pass_Rate_Pct"), F.lit(0.0)) >= lit("_pass_g"), F.lit("Green")).otherwise(F.lit("Red"))
+    cr = F.when(F.coalesce(F.col("Critical_Error_Rate_Pct"), F.lit(0.0)) < lit("_crit_g"), F.lit("Green")).otherwise(F.lit("Red"))
+    return team_measures.select("Team", qa.alias("QA_Color"), ps.alias("Pass_Color"), cr.alias("Critical_Color"), cs.alias("CSAT_Color"))
 
 
 def calendar_table(clean: DataFrame) -> DataFrame:

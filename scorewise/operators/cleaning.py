@@ -24,6 +24,7 @@ from scorewise.config import BUSINESS_COLUMNS, DEFAULTS, LABEL_COLUMNS, MISSING_
 from scorewise.functions.dates import day_name, month_name, parse_iso_date
 from scorewise.functions.numeric import band
 from scorewise.functions.text import normalize_label
+from scorewise.operators.measures import side_by_side
 from scorewise.sources.store import materialize
 
 RAW_COLUMNS = tuple(BUSINESS_COLUMNS) + ("_row_order",)
@@ -106,21 +107,19 @@ def csat_fill_values(df: DataFrame, config: QualityConfig = DEFAULTS):
 def fill_csat(missing: DataFrame, group_medians: DataFrame, global_median: DataFrame) -> DataFrame:
     """Fill the CSAT of rows that lack it: group median, else global median.
 
-    Only rows with a null CSAT take part in the joins, so the fact rows that
-    already carry a value are never shuffled for imputation. Both lookup sides
-    are aggregates (one row per group, one row overall); AQE broadcasts the
-    group side when its measured size allows.
+    Only rows with a null CSAT take part in the join, so the fact rows that
+    already carry a value are never shuffled for imputation. The group side
+    is an aggregate (one row per group), which AQE broadcasts when its
+    measured size allows. The global median is one number, read from its
+    one-row aggregate and applied as a literal.
     """
-    one = F.lit(0)
-    filled = (
-        missing.join(group_medians, ["Agent", "Process"], "left")
-        .withColumn("_k", one)
-        .join(F.broadcast(global_median.withColumn("_k", one)), "_k", "left")
-    )
+    row = global_median.first()
+    overall = F.lit(row[0] if row is not None else None).cast("double")
+    filled = missing.join(group_medians, ["Agent", "Process"], "left")
     return filled.withColumn(
         "Customer_Satisfaction",
-        F.coalesce("Customer_Satisfaction", "_group_median", "_global_median"),
-    ).drop("_k", "_group_median", "_global_median")
+        F.coalesce(F.col("Customer_Satisfaction"), F.col("_group_median"), overall),
+    ).drop("_group_median")
 
 
 def impute_missing_values(df: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
@@ -225,12 +224,7 @@ def cleaning_audit(raw: DataFrame, config: QualityConfig = DEFAULTS) -> DataFram
         F.count_if(F.col("Customer_Satisfaction").isNotNull()).alias("_csat_after"),
         F.count(F.lit(1)).alias("_clean_rows"),
     )
-    one = F.lit(0)
-    joined = (
-        raw_counts.withColumn("_k", one)
-        .join(dedup_counts.withColumn("_k", one), "_k")
-        .join(clean_counts.withColumn("_k", one), "_k")
-    )
+    joined = side_by_side(raw_counts, dedup_counts, clean_counts)
     csat_before = F.col("Total_Rows") - F.col("_csat_null")
     return joined.select(
         F.col("Input_Rows").cast("long"),

@@ -1,7 +1,7 @@
 """Headline facts for the executive summary, built from the other reports.
 
 Each input here is already aggregated (one row, or one row per team,
-process or month), so the joins below combine one-row frames.
+process or month), so they are combined side by side as one row.
 """
 
 from __future__ import annotations
@@ -11,18 +11,7 @@ from pyspark.sql import functions as F
 
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.functions.numeric import round_even
-
-
-def _k(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(0))
-
-
-def _join_rows(*frames: DataFrame) -> DataFrame:
-    """Side-by-side combination of one-row frames."""
-    out = _k(frames[0])
-    for f in frames[1:]:
-        out = out.join(_k(f), "_k", "left")
-    return out.drop("_k")
+from scorewise.operators.measures import side_by_side
 
 
 def first_last_month(monthly: DataFrame) -> DataFrame:
@@ -104,7 +93,7 @@ def executive_facts(
     rp = riskiest.agg(F.first("Process").alias("_proc"), F.first("Critical_Error_Rate").alias("_proc_rate"))
     r = correlations.where(F.col("Relationship") == "QA Score vs CSAT").agg(F.first("Pearson_r").alias("QA_CSAT_r"))
     main = risks.where(F.col("Is_Main_Risk")).agg(F.first("KPI").alias("Main_Risk"))
-    j = _join_rows(summary, t, rp, eligibility, first_last, r, main)
+    j = side_by_side(summary, t, rp, eligibility, first_last, r, main)
     na, zero = F.lit("N/A"), F.lit(0.0)
     return j.select(
         F.col("total_evaluations").alias("Total_Evaluations"),

@@ -25,10 +25,6 @@ KPI_NAMES = (
 )
 
 
-def _one_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(0))
-
-
 def kpi_summary(valid: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
     """One row of rounded KPIs and target flags tested on the rounded values."""
     n = F.count(F.lit(1))

@@ -88,3 +88,21 @@ def pick(registry: dict, names, rename: dict | None = None) -> dict:
     """Select measures by name from a registry, optionally renaming outputs."""
     rename = rename or {}
     return {rename.get(n, n): registry[n] for n in names}
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Put one-row frames next to each other as one row, without a join.
+
+    Each frame becomes a struct column; the frames are stacked with a union
+    and one aggregate keeps the single value of each column. A frame with no
+    row contributes nulls. Column names must differ between frames.
+    """
+    parts = [f.select(F.struct(*[F.col(c) for c in f.columns]).alias(f"_p{i}")) for i, f in enumerate(frames)]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    one = stacked.agg(*[F.first(f"_p{i}", ignorenulls=True).alias(f"_p{i}") for i in range(len(frames))])
+    cols = []
+    for i, f in enumerate(frames):
+        cols += [F.col(f"_p{i}.{c}").alias(c) for c in f.columns]
+    return one.select(*cols)

@@ -14,6 +14,7 @@ from scorewise.config import BUSINESS_COLUMNS, DEFAULTS, QualityConfig
 from scorewise.functions.dates import parse_iso_date
 from scorewise.functions.numeric import band, round_even
 from scorewise.operators.cleaning import CLEAN_EVALUATIONS_CTE, sql_round_even
+from scorewise.operators.measures import side_by_side
 
 RANGE_CHECKS = (
     # column, rule for an invalid value (null counts only where stated)
@@ -150,8 +151,7 @@ def _issues(p: DataFrame) -> Column:
 
 
 def _with_score(profile: DataFrame, dups: DataFrame, config: QualityConfig) -> DataFrame:
-    one = F.lit(0)
-    p = profile.withColumn("_k", one).join(dups.withColumn("_k", one), "_k").drop("_k")
+    p = side_by_side(profile, dups)
     p = p.withColumn("Total_Issues", _issues(p))
     ratio = F.try_divide(F.col("Total_Issues").cast("double"), F.col("rows"))
     score = F.when(F.col("rows") > 0, round_even(F.greatest(F.lit(0.0), F.lit(1.0) - ratio) * 100.0)).otherwise(F.lit(0.0))
