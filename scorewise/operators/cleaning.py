@@ -100,8 +100,12 @@ def medians_from_csat_histogram(hist: DataFrame, config: QualityConfig = DEFAULT
 
 
 def csat_fill_values(df: DataFrame, config: QualityConfig = DEFAULTS):
-    """Group medians of CSAT per raw (Agent, Process) and the global median."""
-    return medians_from_csat_histogram(value_histogram(df, "Customer_Satisfaction", ("Agent", "Process")), config)
+    """Group medians of CSAT per raw (Agent, Process) and the global median.
+
+    One histogram (one row per group and distinct value) feeds both medians.
+    """
+    hist = value_histogram(df, "Customer_Satisfaction", ("Agent", "Process"))
+    return medians_from_csat_histogram(hist, config)
 
 
 def fill_csat(missing: DataFrame, group_medians: DataFrame, global_median: DataFrame) -> DataFrame:

@@ -215,7 +215,9 @@ def quality_risks(spark, data_dir):
 
 
 def executive_facts(spark, data_dir):
-    return _store_and_reload(spark, "executive_facts", data_dir, insights.executive_facts_of(_valid(spark, data_dir)))
+    """Headline facts; the valid rows feed seven summaries, so they are materialised once."""
+    valid = store.materialize(_valid(spark, data_dir))
+    return _store_and_reload(spark, "executive_facts", data_dir, insights.executive_facts_of(valid))
 
 
 # ---------------------------------------------------------------- SQL analyses

@@ -8,6 +8,8 @@ warehouse. A job never invents a machine-local folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +33,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
     With a checkpoint folder on the session (``spark.checkpoint.dir``, shared
-    storage on a cluster) the rows are written there and read back, so a
-    lost executor re-reads them instead of redoing the shuffles above. When
-    no folder is set the rows are persisted on the executors (memory, then
-    local disk) and recomputed from lineage if lost.
+    storage on a cluster) the rows are written there as a Parquet table and
+    read back: a lost executor re-reads files instead of redoing the shuffles
+    above, and later readers get column pruning and filter pushdown. When no
+    folder is set the rows are persisted on the executors (memory, then local
+    disk) and recomputed from lineage if lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if not root:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{root.rstrip('/')}/scorewise-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
