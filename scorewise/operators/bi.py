@@ -253,7 +253,7 @@ def bi_measures(
     return m.select(*by, *MEASURE_FAMILIES[family])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 # DuckDB statements over ``clean`` (all rows; see cleaning), without slicers.
 
 def _bi_sql():

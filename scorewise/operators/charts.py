@@ -83,7 +83,7 @@ def error_distribution(valid: DataFrame) -> DataFrame:
     return e.select("Errors", "Evaluations", b.alias("Error_Band"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 
 MONTHLY_VS_TARGET_SQL = f"""
 SELECT Year, Month, Month_Name, Avg_QA_Score, CAST(85 AS DOUBLE) AS QA_Target, coalesce(Avg_QA_Score >= 85, false) AS QA_Meets,

@@ -243,7 +243,7 @@ def cleaning_audit(raw: DataFrame, config: QualityConfig = DEFAULTS) -> DataFram
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 # DuckDB statements of the same cleaning over the table ``qa_evaluations``,
 # used by the tests as an independent statement of the rules. The common
 # table expressions end in ``clean`` (21 columns) and ``valid``.

@@ -133,7 +133,7 @@ def executive_facts_of(valid: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 
 def _first_last_sql() -> str:
     from scorewise.operators.cleaning import sql_round_even

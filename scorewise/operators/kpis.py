@@ -167,7 +167,7 @@ def kpi_cards(valid: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 
 def _r(x: str) -> str:
     return sql_round_even(x)

@@ -97,7 +97,7 @@ def riskiest_process(processes: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 # DuckDB statements of the scorecards over ``valid`` (see cleaning).
 
 def _e(x: str) -> str:

@@ -211,7 +211,7 @@ def dq_report(raw: DataFrame, generated_at: str, config: QualityConfig = DEFAULT
     return p.select(F.inline(F.array(*entries)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 # DuckDB statements of the raw checks; ``raw`` is the token-mapped raw table.
 
 DQ_MISSING_VALUES_SQL = CLEAN_EVALUATIONS_CTE + """,

@@ -399,7 +399,7 @@ def team_status(valid: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 # DuckDB statements of the same analyses over ``valid`` (see cleaning).
 
 def _u(x: str, places: int = 2) -> str:

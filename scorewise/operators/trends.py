@@ -31,7 +31,7 @@ def monthly_trend(valid: DataFrame) -> DataFrame:
     return m.withColumn("Period_Index", idx)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 
 _CORE_SIX_SQL = ", ".join([
     "CAST(count(Evaluation_ID) AS BIGINT) AS Evaluations",

@@ -74,7 +74,7 @@ def monthly_trend_labels(valid: DataFrame, config: QualityConfig = DEFAULTS) ->
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results, for tests
 
 _SHEET_SQL = ", ".join([
     "CAST(count(Evaluation_ID) AS BIGINT) AS Evaluations",
