@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewise.operators import (
     approx,
     bi,
+    breakdowns,
     charts,
     cleaning,
     insights,
@@ -419,3 +420,15 @@ def approx_distinct_agents(spark, data_dir):
 
 def roster_enriched_agents(spark, data_dir):
     return roster.roster_enriched_agents(_valid(spark, data_dir), read_roster(spark, data_dir))
+
+
+def supervisor_trend(spark, data_dir):
+    return breakdowns.supervisor_trend(_valid(spark, data_dir))
+
+
+def team_process_matrix(spark, data_dir):
+    return breakdowns.team_process_matrix(_valid(spark, data_dir))
+
+
+def roster_coverage(spark, data_dir):
+    return breakdowns.roster_coverage(roster_enriched_agents(spark, data_dir))

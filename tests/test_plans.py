@@ -16,7 +16,8 @@ BATCH_REPORTS = [
     "cumulative_pass_rate", "agent_improvement", "dimension_cardinalities", "kpi_cards", "agent_ranked_extremes",
     "monthly_trend_labels", "scatter_sample", "score_csat_regression", "bi_measures_by_slice", "status_bands",
     "calendar_trend", "agent_matrix", "agent_dense_rank", "top_agent_ties", "best_worst_agent",
-    "approx_resolution_quantiles", "approx_distinct_agents", "roster_enriched_agents",
+    "approx_resolution_quantiles", "approx_distinct_agents", "roster_enriched_agents", "supervisor_trend",
+    "team_process_matrix", "roster_coverage",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from scorewise import queries
-from scorewise.operators import bi, charts, cleaning, insights, kpis, performance, quality, sql_analyses, trends, workbook
+from scorewise.operators import bi, breakdowns, charts, cleaning, insights, kpis, performance, quality, sql_analyses, trends, workbook
 
 from oracle import assert_same
 
@@ -79,6 +79,9 @@ WITH_SQL = {
     "calendar_table": bi.CALENDAR_TABLE_SQL,
     "calendar_trend": bi.CALENDAR_TREND_SQL,
     "roster_enriched_agents": bi.ROSTER_ENRICHED_AGENTS_SQL,
+    "supervisor_trend": breakdowns.SUPERVISOR_TREND_SQL,
+    "team_process_matrix": breakdowns.TEAM_PROCESS_MATRIX_SQL,
+    "roster_coverage": breakdowns.roster_coverage_sql(bi.ROSTER_ENRICHED_AGENTS_SQL),
 }
 
 
