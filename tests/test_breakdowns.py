@@ -16,6 +16,7 @@ VALID_DDL = (
     "Critical_Error_Flag int, Customer_Satisfaction double, Resolution_Time_Min double"
 )
 MONTHS = ["January", "February", "March", "April"]
+# All agent, supervisor and team names below are made up for the tests.
 
 
 def _half_up(x: float) -> float:
