@@ -2,8 +2,9 @@
 
 Means of measured values sum the values as decimals, so the total is exact
 whatever order the partial sums arrive in, and then divide once in double
-precision. Two runs over differently split files give bit-identical means,
-so a rounding tie cannot flip between runs.
+precision. Two runs over differently split files give bit-identical means.
+Rounding goes through decimals: a mean of exactly 4.075 is a tie, although
+no double equals it, and is rounded as one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Exact accumulator for one-decimal business values (scores, CSAT, minutes).
 EXACT_SUM_TYPE = "decimal(20,6)"
+# Wide enough to recover the exact value of a quotient from its nearest double.
+ROUNDING_TYPE = "decimal(38,12)"
 
 
 def _col(c) -> Column:
@@ -42,16 +45,13 @@ def pct_of(hits: Column, rows: Column) -> Column:
 
 
 def round_even(c, places: int = 2) -> Column:
-    """Round half to even on the scaled double, as NumPy and pandas do."""
-    scale = float(10 ** places)
-    return F.rint(_col(c) * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
+    """Round the exact value half to even."""
+    return F.bround(_col(c).try_cast(ROUNDING_TYPE), places).cast("double")
 
 
 def round_half_up(c, places: int = 2) -> Column:
-    """Round half away from zero on the scaled double, as SQLite does."""
-    c = _col(c)
-    scale = float(10 ** places)
-    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale) + F.lit(0.0)
+    """Round the exact value half away from zero."""
+    return F.round(_col(c).try_cast(ROUNDING_TYPE), places).cast("double")
 
 
 def safe_corr(x, y) -> Column:

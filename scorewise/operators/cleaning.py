@@ -253,12 +253,12 @@ _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS
 
 def sql_round_even(x: str, places: int = 2) -> str:
     """SQL text rounding half to even on the scaled double, as ``round_even``."""
-    return f"(round_even(({x}) * 1e{places}, 0) / 1e{places} + 0.0)"
+    return f"(round_even(round(({x}) * 1e{places}, 9), 0) / 1e{places} + 0.0)"
 
 
 def sql_round_half_up(x: str, places: int = 2) -> str:
     """SQL text rounding half away from zero on the scaled double, as ``round_half_up``."""
-    return f"(sign({x}) * floor(abs({x}) * 1e{places} + 0.5) / 1e{places} + 0.0)"
+    return f"(sign({x}) * floor(round(abs({x}) * 1e{places}, 9) + 0.5) / 1e{places} + 0.0)"
 
 
 def sql_mean(c: str) -> str:

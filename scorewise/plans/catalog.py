@@ -24,8 +24,9 @@ ANALYSES = (
 )
 
 
-def _qualified(table: str, database: str | None) -> str:
-    return f"{database}.{table}" if database else table
+def _qualified(spark: SparkSession, table: str, database: str | None) -> str:
+    """Full catalog name, which no temporary view can hide."""
+    return f"spark_catalog.{database or spark.catalog.currentDatabase()}.{table}"
 
 
 def publish_evaluations(spark: SparkSession, clean: DataFrame, table: str = TABLE, database: str | None = None) -> DataFrame:
@@ -34,15 +35,16 @@ def publish_evaluations(spark: SparkSession, clean: DataFrame, table: str = TABL
     Counts are read back from the stored table, and the tables of the
     target database are listed after the load as a check that it is there.
     """
-    name = _qualified(table, database)
+    name = _qualified(spark, table, database)
     (
         clean.select(*schema.CLEAN_COLUMNS)
         .write.mode("overwrite")
         .format("parquet")
+        .option("path", dataset_path(spark, f"published/{name}"))
         .partitionBy("Year", "Month")
         .saveAsTable(name)
     )
-    listed = {t.name for t in spark.catalog.listTables(database)} if database else {t.name for t in spark.catalog.listTables()}
+    listed = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
     if table not in listed:
         raise RuntimeError(f"table {name} missing from the catalog after the load")
     stored = spark.table(name)
@@ -53,7 +55,7 @@ def publish_evaluations(spark: SparkSession, clean: DataFrame, table: str = TABL
 
 
 def read_published(spark: SparkSession, table: str = TABLE, database: str | None = None, valid_only: bool = True) -> DataFrame:
-    df = spark.table(_qualified(table, database)).select(*schema.CLEAN_COLUMNS)
+    df = spark.table(_qualified(spark, table, database)).select(*schema.CLEAN_COLUMNS)
     return df.where(F.col("data_valid")) if valid_only else df
 
 
@@ -91,6 +93,6 @@ FROM evaluations WHERE data_valid GROUP BY Team, Year, Month
 
 
 def adhoc_sql_report(spark: SparkSession, data_dir: str, statement: str = DEFAULT_ADHOC_STATEMENT) -> DataFrame:
-    """Expose the clean table of ``data_dir`` as view ``evaluations`` and run ``statement``."""
-    cleaning.clean_evaluations(read_evaluations_table(spark, data_dir)).createOrReplaceTempView(TABLE)
+    """Publish the clean table of ``data_dir`` as ``evaluations`` and run ``statement`` over it."""
+    sql_database_load(spark, data_dir).collect()
     return adhoc_sql(spark, statement)

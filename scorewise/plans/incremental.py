@@ -22,7 +22,6 @@ from scratch on restart without loading any file twice.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from scorewise import schema
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.operators import cleaning
 from scorewise.sources.store import dataset_path
-from scorewise.sources.tables import path_exists
+from scorewise.sources.tables import file_system, path_exists
 
 
 def committed_runs(spark: SparkSession, store: str) -> list[int]:
@@ -60,9 +59,10 @@ FIRSTS_SCHEMA = "Evaluation_ID bigint, Date string, Agent string, Team string, S
 HIST_SCHEMA = "Agent string, Process string, Customer_Satisfaction double, _n bigint"
 
 
-def source_key(path: str) -> str:
+def source_key(spark: SparkSession, path: str) -> str:
     """A short stable name for an input path, so stores of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    fs, hpath = file_system(spark, path)
+    return hashlib.sha1(fs.makeQualified(hpath).toString().encode()).hexdigest()[:12]
 
 
 def read_clean_store(spark: SparkSession, store: str) -> DataFrame:
@@ -161,5 +161,5 @@ def incremental_export_load(spark: SparkSession, data_dir: str, files_per_run: i
     from scorewise.sources.tables import table_path
 
     source = table_path(data_dir, "qa_evaluations")
-    store = dataset_path(spark, f"incremental_export_load/{source_key(source)}")
+    store = dataset_path(spark, f"incremental_export_load/{source_key(spark, source)}")
     return incremental_load(spark, table_path(data_dir, "qa_evaluations"), store, files_per_run)

@@ -48,7 +48,7 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_path(spark: SparkSession, name: str, data_dir: str) -> str:
     from scorewise.plans.incremental import source_key
 
-    return store.dataset_path(spark, f"{name}/{source_key(table_path(data_dir, 'qa_evaluations'))}")
+    return store.dataset_path(spark, f"{name}/{source_key(spark, table_path(data_dir, 'qa_evaluations'))}")
 
 
 def _store_and_reload(spark: SparkSession, name: str, data_dir: str, df: DataFrame) -> DataFrame:

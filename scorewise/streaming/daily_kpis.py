@@ -13,8 +13,6 @@ batch overwrites its own output and counts nothing twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.functions.numeric import EXACT_SUM_TYPE, round_even
 from scorewise.operators import cleaning
 from scorewise.plans.incremental import HIST_SCHEMA, _finish, _medians
+from scorewise.sources.tables import path_exists
 from scorewise.streaming.ingest import FIRST_DELIVERY_SCHEMA, first_deliveries, landing_pattern, read_evaluation_stream
 
 PARTIALS_SCHEMA = (
@@ -66,15 +65,7 @@ def finish_days(partials: DataFrame) -> DataFrame:
         pct("k_sum", "k_n").alias("Critical_Error_Rate"),
         mean("c_sum", "c_n").alias("Avg_CSAT"),
         mean("m_sum", "m_n").alias("Avg_Resolution_Time"),
-    ).where(F.col("Evaluations") > 0)
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    )
 
 
 class DailyKpiUpdater:
@@ -123,7 +114,7 @@ DAILY_SCHEMA = (
 def latest_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily table written by the latest completed batch."""
     base = f"{root.rstrip('/')}/daily"
-    if not _has_data(spark, base):
+    if not path_exists(spark, base):
         return spark.createDataFrame([], DAILY_SCHEMA)
     batches = spark.read.parquet(base).select("batch").distinct().agg(F.max("batch")).first()[0]
     return spark.read.schema(DAILY_SCHEMA).parquet(f"{base}/batch={batches}")
@@ -149,5 +140,5 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     from scorewise.sources.store import dataset_path
 
     source = landing_pattern(data_dir)
-    root = dataset_path(spark, f"stream_daily_kpis/{source_key(source)}")
+    root = dataset_path(spark, f"stream_daily_kpis/{source_key(spark, source)}")
     return run_daily_kpis(spark, source, root)

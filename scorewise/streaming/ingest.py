@@ -85,5 +85,5 @@ def stream_evaluation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from scorewise.sources.store import dataset_path
 
     source = landing_pattern(data_dir)
-    root = dataset_path(spark, f"stream_evaluation_ingest/{source_key(source)}")
+    root = dataset_path(spark, f"stream_evaluation_ingest/{source_key(spark, source)}")
     return run_ingest(spark, source, f"{root}/sink", f"{root}/checkpoint")
