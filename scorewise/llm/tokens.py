@@ -3,19 +3,24 @@
 The pre-tokenizers of byte-level and word-end BPE vocabularies always start a new
 piece at a single space between two other characters, so a text's ids are those of
 its space-separated words put together. Natural text repeats its words; looking
-them up is several times faster than merging them again. A text with other runs of
-white space around a space is encoded as a whole.
+them up is several times faster than merging them again. Words of plain letters and
+marks are cut further, where letters, marks and line breaks meet: there, too, a new
+piece starts. A text with other runs of white space around a space is encoded as a whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-_ODD_SPACE = re.compile(r"\s \S|\S \s|  |^ | $")
+_ODD_SPACE = re.compile(r"\s | \s|^ | $")
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-&(-/:;=-@\[-`{-~]+"  # no apostrophe, which joins letters, and no "<", which opens control tokens
+_PLAIN = re.compile(rf" ?(?:{_LETTERS}|{_MARKS}|(?<!\n)\n(?!\n))+")
+_CUT = re.compile(rf" ?{_LETTERS}| ?{_MARKS}|\n")
 #: Words kept by one worker; the cache starts anew beyond it, which changes no result.
 _CACHED_WORDS = 1_000_000
 _ENCODERS: dict[str, "WordEncoder"] = {}
@@ -30,24 +35,46 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        # What the normalizer and the pre-tokenizer make of each character of plain words.
+        norm, pre = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        plain = [chr(c) for c in range(33, 256) if _PLAIN.fullmatch(chr(c))]
+        self.table = {ord(c): pre.pre_tokenize_str(norm.normalize_str(c) if norm else c)[0][0] for c in plain}
+        self.table[32] = pre.pre_tokenize_str(" a")[0][0][:-1]
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of letters or of marks alone: one piece for the merges, without the steps before them."""
+        ids = [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.table))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words, each with the space before it, if it has one."""
+        out, known = [], self.pieces
+        for w in words:
+            if not _PLAIN.fullmatch(w):
+                out.append(self._whole(w))
+                continue
+            parts = _CUT.findall(w)
+            for p in parts:
+                if p not in known:
+                    known[p] = self._piece(p) if p != "\n" else self._whole(p)
+            out.append(b"".join([known[p] for p in parts]))
+        return out
 
     def encode(self, text: str) -> bytes:
-        if _ODD_SPACE.search(text):
-            return self._whole([text])[0]
+        if not text or _ODD_SPACE.search(text):
+            return self._whole(text)
         head, *rest = text.split(" ")
+        if len(self.words) + len(self.pieces) > _CACHED_WORDS:
+            self.words.clear()
+            self.pieces.clear()
         new = list(set(rest).difference(self.words))
-        if new:
-            if len(self.words) + len(new) > _CACHED_WORDS:
-                self.words.clear()
-                new = list(set(rest))
-            for i in range(0, len(new), 20_000):
-                part = new[i:i + 20_000]
-                self.words.update(zip(part, self._whole([" " + w for w in part])))
-        return self._whole([head])[0] + b"".join(map(self.words.__getitem__, rest))
+        self.words.update(zip(new, self._words([" " + w for w in new])))
+        return self._words([head])[0] + b"".join(map(self.words.__getitem__, rest))
 
 
 def encoder(path: str) -> WordEncoder:
