@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import chat_format, packing, quality, token_files
+from scorewise.llm import chat_format, contamination, near_duplicates, packing, quality, token_files
 from scorewise.sources.scratch import Scratch
 from scorewise.sources.tables import table_path
 
@@ -54,3 +54,15 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, turns: DataFrame) -> DataFrame:
     """Format all conversations, store the examples, and summarise what was stored."""
     return chat_format.summarize_examples(Scratch(spark).keep(chat_format.format_conversations(turns), "chats"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups over all documents."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in each document."""
+    found = contamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), "contaminated")
