@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import chat_format, contamination, near_duplicates, packing, quality, token_files
+from scorewise.llm import chat_format, contamination, near_duplicates, neighbours, packing, quality, token_files
 from scorewise.sources.scratch import Scratch
 from scorewise.sources.tables import table_path
 
@@ -66,3 +66,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = contamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     items = F.sha2(F.array_join("items", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), "contaminated")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
