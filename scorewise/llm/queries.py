@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import chat_format, contamination, near_duplicates, neighbours, packing, quality, token_files
+from scorewise.llm import chat_format, contamination, near_duplicates, neighbours, packing, quality, secrets, surrogates, token_files
 from scorewise.sources.scratch import Scratch
 from scorewise.sources.tables import table_path
 
@@ -71,3 +71,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret for surrogates, from the session setting ``scorewise.surrogate.key``."""
+    return spark.conf.get("scorewise.surrogate.key", "set scorewise.surrogate.key")
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced."""
+    return surrogates.replace_personal_data(table(spark, data_dir, "documents"), surrogate_key(spark)).select("doc_id", "text", "n_replaced")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secret candidates of all documents, judged by a forest trained on findings with a clear context."""
+    with Scratch(spark) as scratch:
+        found = scratch.keep(secrets.find_candidates(table(spark, data_dir, "documents"), "source"), "candidates")
+        labelled = found.withColumn("label", secrets.presumed_label(F.col("candidate"), F.col("before")))
+        scored = secrets.score_candidates(found, secrets.fit_secret_model(labelled))
+    return scored.select("doc_id", "nth", F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")
