@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import chat_format, contamination, near_duplicates, neighbours, packing, quality, secrets, surrogates, token_files
+from scorewise.llm import (
+    chat_format, contamination, near_duplicates, neighbours, packing, quality, repeated_spans, secrets, surrogates, token_files,
+)
 from scorewise.sources.scratch import Scratch
 from scorewise.sources.tables import table_path
 
@@ -90,3 +92,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled = found.withColumn("label", secrets.presumed_label(F.col("candidate"), F.col("before")))
         scored = secrets.score_candidates(found, secrets.fit_secret_model(labelled))
     return scored.select("doc_id", "nth", F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the spans of earlier ones."""
+    kept = repeated_spans.remove_repeated_spans(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
