@@ -33,6 +33,8 @@ def title_case(c: str | Column) -> Column:
 
     Unlike ``initcap`` this also capitalises after an apostrophe, hyphen,
     digit or underscore: ``o'neil`` -> ``O'Neil``, ``agent_01a`` -> ``Agent_01A``.
+    An inner ``İ`` becomes a plain ``i``; its usual lower case adds a mark that would
+    end the run of letters the next time.
     """
     col = F.col(c) if isinstance(c, str) else c
     runs = F.regexp_extract_all(col, F.lit(_LETTER_RUNS), 1)
@@ -40,7 +42,7 @@ def title_case(c: str | Column) -> Column:
         runs,
         lambda r: F.when(
             r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.translate(F.substring(r, 2, 1 << 30), "İ", "i"))),
         ).otherwise(r),
     )
     return F.array_join(cased, "")

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.functions.dates import bi_week, day_name, month_name
 from scorewise.functions.numeric import EXACT_SUM_TYPE, band, mean_of
+from scorewise.operators.ranking import rank_by_value
+from scorewise.sources.store import materialize
 
 SLICEABLE = ("Team", "Process", "Supervisor", "Agent", "QA_Category", "Year", "Month")
 
@@ -115,9 +116,9 @@ def agents_below_target(clean: DataFrame, by=(), slicers: Slicers = NO_SLICERS,
 
 
 def top_agent_ties(clean: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:
-    a = _agent_means(clean, [], slicers).where(F.col("Score").isNotNull())
-    best = F.max("Score").over(Window.partitionBy())
-    return a.withColumn("_best", best).where(F.col("Score") == F.col("_best")).select("Agent", "Score")
+    a = materialize(_agent_means(clean, [], slicers).where(F.col("Score").isNotNull()))
+    best = a.agg(F.max("Score")).first()[0]
+    return a.where(F.col("Score") == F.lit(best).cast("double")).select("Agent", "Score")
 
 
 def best_worst_agent(clean: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:
@@ -220,12 +221,29 @@ def agent_matrix(clean: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:
     return a.withColumns({"QA_Band": qa_band, "Critical_Band": crit_band})
 
 
-def agent_dense_rank(clean: DataFrame, min_evaluations: int = 0, slicers: Slicers = NO_SLICERS) -> DataFrame:
-    a = _agent_means(clean, [], slicers).where(F.col("Evaluations") >= min_evaluations)
-    rank = F.dense_rank().over(Window.orderBy(F.col("Score").desc_nulls_last()))
+def agent_matrix_top_bottom(clean: DataFrame, n: int = 10, slicers: Slicers = NO_SLICERS) -> DataFrame:
+    """Rows of ``agent_matrix`` of the ``n`` best and the ``n`` worst agents by mean score, ties included."""
+    a = materialize(_agent_means(clean, [], slicers).where(F.col("Score").isNotNull()).select("Agent", "Score"))
+    score = F.col("Score")
+    taken = []
+    for selection, order, edge, reaches in (
+        ("Top", score.desc(), F.min, lambda limit: score >= limit), ("Bottom", score.asc(), F.max, lambda limit: score <= limit)
+    ):
+        limit = a.orderBy(order).limit(n).agg(edge("Score")).first()[0]
+        taken.append(a.where(reaches(F.lit(limit).cast("double"))).select(F.lit(selection).alias("Selection"), F.col("Agent").alias("_agent")))
+    taken = taken[0].unionByName(taken[1])
+    matrix = agent_matrix(clean, slicers)
+    return matrix.join(taken, F.col("Agent").eqNullSafe(F.col("_agent"))).select("Selection", *matrix.columns)
+
+
+def agent_dense_rank(clean: DataFrame, min_evaluations: int = 0, slicers: Slicers = NO_SLICERS, by=()) -> DataFrame:
+    """Dense rank of agents by mean score, over all or within each combination of ``by``."""
+    by = _check_grouping(by)
+    a = _agent_means(clean, by, slicers).where(F.col("Evaluations") >= min_evaluations)
+    a = rank_by_value(a, "_rank", "Score", F.dense_rank, within=by)
     return a.select(
-        "Agent", "Evaluations", F.col("Score").alias("Avg_QA_Score"),
-        F.when(F.col("Score").isNotNull(), rank).cast("int").alias("Rank_QA_Score"),
+        *by, "Agent", "Evaluations", F.col("Score").alias("Avg_QA_Score"),
+        F.when(F.col("Score").isNotNull(), F.col("_rank")).alias("Rank_QA_Score"),
     )
 
 

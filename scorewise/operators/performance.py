@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.operators.cleaning import CLEAN_EVALUATIONS_CTE, sql_flag_pct, sql_mean, sql_round_even
 from scorewise.operators.measures import PANDAS, pick, summarize
+from scorewise.operators.ranking import rank_by_value
 
 
 def _rank_by(df: DataFrame, name: str, *order) -> DataFrame:
@@ -29,7 +30,7 @@ def team_performance(valid: DataFrame, config: QualityConfig = DEFAULTS) -> Data
         "CSAT_On_Target": F.col("Avg_CSAT") >= config.csat_target,
     })
     t = t.withColumns({c: F.coalesce(c, F.lit(False)) for c in ("QA_On_Target", "Pass_On_Target", "CritErr_On_Target", "CSAT_On_Target")})
-    return _rank_by(t, "Rank_Order", F.col("Avg_QA_Score").desc_nulls_last(), F.col("Team").asc())
+    return rank_by_value(t, "Rank_Order", "Avg_QA_Score", F.row_number, ["Team"])
 
 
 def process_performance(valid: DataFrame) -> DataFrame:

@@ -2,10 +2,8 @@
 
 The join key is the agent name without case or outer spaces, plus a
 validity interval. One agent may hold a large share of all evaluations, so
-keys whose row count passes ``hot_rows`` are salted: their evaluations
-spread over ``salts`` sub-keys and their (few) roster rows are copied to
-each. Quiet keys join as they are. The list of hot keys is an aggregate
-bounded by rows / hot_rows and is broadcast to both sides.
+every agent's evaluations spread over ``salts`` sub-keys, and the far fewer
+roster rows are copied to each.
 """
 
 from __future__ import annotations
@@ -21,24 +19,14 @@ def name_key(c: str):
     return F.lower(strip_spaces(c))
 
 
-def roster_enriched_agents(valid: DataFrame, roster: DataFrame, hot_rows: int = 1_000_000, salts: int = 32) -> DataFrame:
+def roster_enriched_agents(valid: DataFrame, roster: DataFrame, salts: int = 16) -> DataFrame:
     ev = valid.select("Evaluation_ID", "Date", "Agent", "Team").withColumn("_key", name_key("Agent"))
     ro = roster.dropDuplicates().select(
         name_key("Agent").alias("_key"), "Agent_ID", F.col("Team").alias("Roster_Team"),
         F.col("Supervisor").alias("Roster_Supervisor"), "Site", "Valid_From", "Valid_To",
     )
-    hot = (
-        ev.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= hot_rows).select("_key", F.lit(True).alias("_hot"))
-    )
-    ev = ev.join(F.broadcast(hot), "_key", "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64("Evaluation_ID", "Date", "Agent", "Team"), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
-    ).drop("_hot")
-    ro = ro.join(F.broadcast(hot), "_key", "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+    ev = ev.withColumn("_salt", F.pmod(F.xxhash64("Evaluation_ID", "Date", "Agent", "Team"), F.lit(salts)).cast("int"))
+    ro = ro.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     cond = (
         (ev["_key"] == ro["_key"]) & (ev["_salt"] == ro["_salt"])
         & (ro["Valid_From"] <= ev["Date"]) & (ro["Valid_To"].isNull() | (ev["Date"] < ro["Valid_To"]))

@@ -21,6 +21,8 @@ from scorewise.operators.cleaning import (
     sql_pct,
     sql_round_half_up,
 )
+from scorewise.operators.ranking import rank_by_value
+from scorewise.sources.store import materialize
 
 R = round_half_up
 
@@ -90,11 +92,6 @@ def process_risk(valid: DataFrame) -> DataFrame:
     )
 
 
-def _mean_over(c: str, w) -> Column:
-    """Exact mean of a column over a window (decimal sum, one division)."""
-    return F.try_divide(F.sum(F.col(c).cast(EXACT_SUM_TYPE)).over(w).cast("double"), F.count(c).over(w))
-
-
 def _ranked_agents(valid: DataFrame, config: QualityConfig) -> DataFrame:
     """Agent groups with enough rows, their ranks and the mean agent score G."""
     a = valid.groupBy("Agent", "Team", "Supervisor").agg(
@@ -104,13 +101,10 @@ def _ranked_agents(valid: DataFrame, config: QualityConfig) -> DataFrame:
         R(_pct(_is_pass())).alias("Pass_Rate"),
         R(_pct(_is_crit())).alias("Critical_Error_Rate"),
     ).where(F.col("Evaluations") >= config.ranking_min_evaluations)
-    score = F.col("Avg_QA_Score").desc()
-    everyone = Window.partitionBy()
-    return a.withColumns({
-        "QA_Rank": F.rank().over(Window.orderBy(score)).cast("int"),
-        "Team_Rank": F.rank().over(Window.partitionBy("Team").orderBy(score)).cast("int"),
-        "_g": _mean_over("Avg_QA_Score", everyone),
-    })
+    a = materialize(rank_by_value(a, "QA_Rank", "Avg_QA_Score"))
+    mean = a.agg(mean_of("Avg_QA_Score")).first()[0]
+    team = Window.partitionBy("Team").orderBy(F.col("Avg_QA_Score").desc())
+    return a.withColumns({"Team_Rank": F.rank().over(team).cast("int"), "_g": F.lit(mean).cast("double")})
 
 
 def agent_ranking(valid: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:

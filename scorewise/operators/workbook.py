@@ -14,6 +14,8 @@ from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.functions.numeric import band, round_even
 from scorewise.operators.cleaning import CLEAN_EVALUATIONS_CTE, sql_flag_pct, sql_mean, sql_round_even
 from scorewise.operators.measures import PANDAS, pick, summarize
+from scorewise.operators.ranking import rank_by_value
+from scorewise.sources.store import materialize
 
 _SHEET_MEASURES = ("Evaluations", "Avg_QA_Score", "Pass_Rate", "Critical_Error_Rate", "Avg_CSAT", "Avg_Resolution_Time")
 _RENAME = {"Avg_Resolution_Time": "Avg_Resolution_Min"}
@@ -25,10 +27,10 @@ def score_band(score: Column) -> Column:
 
 def team_ranked(valid: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
     t = summarize(valid, ["Team"], pick(PANDAS, _SHEET_MEASURES, _RENAME))
-    rank = F.row_number().over(Window.orderBy(F.col("Avg_QA_Score").desc_nulls_last(), "Team")).cast("int")
+    t = rank_by_value(t, "Rank", "Avg_QA_Score", F.row_number, ["Team"])
     status = F.when(F.col("Avg_QA_Score") >= config.qa_score_target, F.lit("On Target")).otherwise(F.lit("Below Target"))
     return t.select(
-        rank.alias("Rank"), "Team", "Evaluations", "Avg_QA_Score", "Pass_Rate", "Critical_Error_Rate", "Avg_CSAT",
+        "Rank", "Team", "Evaluations", "Avg_QA_Score", "Pass_Rate", "Critical_Error_Rate", "Avg_CSAT",
         "Avg_Resolution_Min", status.alias("QA_Status"), score_band(F.col("Avg_QA_Score")).alias("Score_Band"),
     )
 
@@ -36,25 +38,20 @@ def team_ranked(valid: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame
 def agent_ranked_extremes(valid: DataFrame, n: int = 10, config: QualityConfig = DEFAULTS) -> DataFrame:
     """Top and bottom n eligible agent scorecards, each with its global rank.
 
-    The bottom section is the n largest global ranks; it is found with the
-    reversed total order, so no count of all agents is needed.
+    The bottom section is the n largest global ranks.
     """
     a = summarize(valid, ["Agent", "Team", "Supervisor"], pick(PANDAS, _SHEET_MEASURES, _RENAME))
     a = a.where(F.col("Evaluations") >= config.ranking_min_evaluations)
     s = F.col("Avg_QA_Score")
-    a = a.withColumns({
-        "Global_Rank": F.row_number().over(Window.orderBy(s.desc_nulls_last(), "Agent", "Team", "Supervisor")).cast("int"),
-        "_from_end": F.row_number().over(
-            Window.orderBy(s.asc_nulls_first(), F.col("Agent").desc(), F.col("Team").desc(), F.col("Supervisor").desc())
-        ),
-    })
+    a = materialize(rank_by_value(a, "Global_Rank", "Avg_QA_Score", F.row_number, ["Agent", "Team", "Supervisor"]))
+    last = a.agg(F.max("Global_Rank")).first()[0] or 0
     cols = [
         "Section", "Global_Rank", "Agent", "Team", "Supervisor", "Evaluations", "Avg_QA_Score", "Pass_Rate", "Avg_CSAT",
         "Critical_Error_Rate", "Avg_Resolution_Min", "Score_Band",
     ]
     a = a.withColumn("Score_Band", score_band(s))
     top = a.where(F.col("Global_Rank") <= n).withColumn("Section", F.lit("TOP 10"))
-    bottom = a.where(F.col("_from_end") <= n).withColumn("Section", F.lit("BOTTOM 10"))
+    bottom = a.where(F.col("Global_Rank") > last - n).withColumn("Section", F.lit("BOTTOM 10"))
     return top.select(*cols).unionByName(bottom.select(*cols))
 
 

@@ -400,6 +400,14 @@ def agent_matrix(spark, data_dir, slicers: bi.Slicers = bi.NO_SLICERS):
     return bi.agent_matrix(_clean(spark, data_dir), slicers)
 
 
+def agent_matrix_top_bottom(spark, data_dir, n: int = 10, slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.agent_matrix_top_bottom(_clean(spark, data_dir), n, slicers)
+
+
+def agent_rank_within_group(spark, data_dir, by=("Process",), min_evaluations: int = 0, slicers: bi.Slicers = bi.NO_SLICERS):
+    return bi.agent_dense_rank(_clean(spark, data_dir), min_evaluations, slicers, by)
+
+
 def agent_dense_rank(spark, data_dir, min_evaluations: int = 0, slicers: bi.Slicers = bi.NO_SLICERS):
     return bi.agent_dense_rank(_clean(spark, data_dir), min_evaluations, slicers)
 

@@ -8,13 +8,11 @@ warehouse. A job never invents a machine-local folder.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise import schema
+from scorewise.sources.scratch import Scratch
 from scorewise.sources.tables import path_exists, require
 
 OUTPUT_DIR_CONF = "scorewise.output.dir"
@@ -32,20 +30,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
-    With a checkpoint folder on the session (``spark.checkpoint.dir``, shared
-    storage on a cluster) the rows are written there as a Parquet table and
-    read back: a lost executor re-reads files instead of redoing the shuffles
-    above, and later readers get column pruning and filter pushdown. When no
-    folder is set the rows are persisted on the executors (memory, then local
-    disk) and recomputed from lineage if lost.
+    The rows are written as a Parquet table on shared storage and read back: a lost
+    executor re-reads files instead of redoing the shuffles above, and later readers get
+    column pruning and filter pushdown. The table goes when the Python process exits.
     """
-    spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if not root:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{root.rstrip('/')}/scorewise-tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession).keep(df, "table")
 
 
 def output_root(spark: SparkSession) -> str:
@@ -74,8 +63,11 @@ _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "\"\"",
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "quoteAll": "true",
+    "escape": "\"",
+    "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
 }
 

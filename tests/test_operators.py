@@ -46,8 +46,8 @@ def test_roster_salted_join_equals_plain_join(spark, sf001):
     from scorewise.sources.tables import read_roster
 
     ro = read_roster(spark, sf001)
-    salted = roster.roster_enriched_agents(valid, ro, hot_rows=50, salts=8)
-    plain = roster.roster_enriched_agents(valid, ro, hot_rows=10 ** 12, salts=1)
+    salted = roster.roster_enriched_agents(valid, ro, salts=8)
+    plain = roster.roster_enriched_agents(valid, ro, salts=1)
     assert salted.count() == valid.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
