@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 _ODD_SPACE = re.compile(r"\s | \s|^ | $")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-&(-/:;=-@\[-`{-~]+"  # no apostrophe, which joins letters, and no "<", which opens control tokens
 _PLAIN = re.compile(rf" ?(?:{_LETTERS}|{_MARKS}|(?<!\n)\n(?!\n))+")
 _CUT = re.compile(rf" ?{_LETTERS}| ?{_MARKS}|\n")
@@ -26,6 +27,13 @@ _CACHED_WORDS = 1_000_000
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
+def _has_odd_space(text: str) -> bool:
+    """Whether a space stands at an end or beside other white space."""
+    if text[0] == " " or text[-1] == " " or "  " in text or "\n " in text or " \n" in text:
+        return True
+    return bool(_OTHER_SPACE.search(text) and _ODD_SPACE.search(text))
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -55,6 +63,9 @@ class WordEncoder:
         """Ids of words, each with the space before it, if it has one."""
         out, known = [], self.pieces
         for w in words:
+            if w in known:
+                out.append(known[w])
+                continue
             if not _PLAIN.fullmatch(w):
                 out.append(self._whole(w))
                 continue
@@ -62,11 +73,11 @@ class WordEncoder:
             for p in parts:
                 if p not in known:
                     known[p] = self._piece(p) if p != "\n" else self._whole(p)
-            out.append(b"".join([known[p] for p in parts]))
+            out.append(known[w] if len(parts) == 1 else b"".join([known[p] for p in parts]))
         return out
 
     def encode(self, text: str) -> bytes:
-        if not text or _ODD_SPACE.search(text):
+        if not text or _has_odd_space(text):
             return self._whole(text)
         head, *rest = text.split(" ")
         if len(self.words) + len(self.pieces) > _CACHED_WORDS:
