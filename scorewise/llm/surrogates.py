@@ -33,7 +33,17 @@ PATTERNS = {
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "name": rf"(?<!\p{{L}})(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? {_NAME}(?: {_NAME})?",
 }
-_ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+
+
+def _any_of(*kinds: str) -> str:
+    return "|".join(f"(?:{PATTERNS[k]})" for k in kinds)
+
+
+#: Any entity. The first character decides which patterns are tried at all.
+_ANY = (
+    f"{_any_of('email')}|(?=[\\d+(])(?:{_any_of('ip', 'card', 'phone', 'ssn')})"
+    f"|(?=[A-Z{''.join(t[0] for t in FEMALE_TITLES + MALE_TITLES)}])(?:{_any_of('iban', 'name')})"
+)
 _LATIN = "ba be bo da de do ka ke ko la le lo ma me mo ra".split()
 _CYRILLIC = "ба бе бо да де до ка ке ко ла ле ло ма ме мо ра".split()
 
