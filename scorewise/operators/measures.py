@@ -13,7 +13,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewise.functions.numeric import flag_mean_pct, mean_of, pct_of, round_even, round_half_up
+from scorewise.functions.numeric import flag_mean_pct, mean_of, round_even
 
 def rows() -> Column:
     return F.count(F.lit(1))
@@ -44,36 +44,7 @@ def pandas_style(rounding: Callable[[Column], Column] | None = round_even) -> di
     }
 
 
-# --- SQL-style measures: counted percentages, rounded half away from zero --
-
-def sql_style(rounding: Callable[[Column], Column] | None = round_half_up) -> dict[str, Callable[[], Column]]:
-    r = rounding or (lambda c: c)
-
-    def is_pass() -> Column:
-        return F.col("Status") == "Pass"
-
-    def is_fail() -> Column:
-        return F.col("Status") == "Fail"
-
-    def is_crit() -> Column:
-        return F.col("Critical_Error") == "Yes"
-
-    return {
-        "Rows": rows,
-        "Avg_QA_Score": lambda: r(mean_of("Evaluation_Score")),
-        "Avg_CSAT": lambda: r(mean_of("Customer_Satisfaction")),
-        "Avg_Resolution_Min": lambda: r(mean_of("Resolution_Time_Min")),
-        "Avg_Errors": lambda: r(mean_of("Errors")),
-        "Pass_Rate": lambda: r(pct_of(F.count_if(is_pass()), rows())),
-        "Fail_Rate": lambda: r(pct_of(F.count_if(is_fail()), rows())),
-        "Critical_Error_Rate": lambda: r(pct_of(F.count_if(is_crit()), rows())),
-        "Critical_Errors": lambda: F.count_if(is_crit()).cast("long"),
-        "Total_Errors": lambda: F.sum("Errors").cast("long"),
-    }
-
-
 PANDAS = pandas_style()
-SQL = sql_style()
 CORE_SIX = ("Evaluations", "Avg_QA_Score", "Pass_Rate", "Critical_Error_Rate", "Avg_CSAT", "Avg_Resolution_Time")
 
 

@@ -89,26 +89,22 @@ def _finish(df: DataFrame, config: QualityConfig) -> DataFrame:
     return cleaning.finish_clean(df, config).select(*schema.CLEAN_COLUMNS)
 
 
-def load_new_files(
-    spark: SparkSession, raw: DataFrame, store: str, max_files: int | None = None, config: QualityConfig = DEFAULTS
-) -> int:
-    """Load up to ``max_files`` export files not loaded before; returns how many.
+def pending_files(spark: SparkSession, raw: DataFrame, store: str) -> list[str]:
+    """Export files that no committed run has loaded, in order of arrival.
 
     ``raw`` must carry ``_source_file`` (see ``read_raw_evaluations``).
     """
-    runs = committed_runs(spark, store)
-    run = (runs[-1] + 1) if runs else 0
     files = raw.groupBy("_source_file").agg(F.min("_row_order").alias("_first"))
-    if runs:
+    if runs := committed_runs(spark, store):
         loaded = _union_runs(spark, store, "manifest", runs, "_source_file string")
         files = files.join(loaded, "_source_file", "left_anti")
-    pending = files.orderBy("_first", "_source_file")
-    if max_files is not None:
-        pending = pending.limit(max_files)
-    names = [r._source_file for r in pending.collect()]
-    if not names:
-        return 0
+    return [r._source_file for r in files.orderBy("_first", "_source_file").collect()]  # one name per file
+
 
+def load_files(spark: SparkSession, raw: DataFrame, store: str, names: list[str], config: QualityConfig = DEFAULTS) -> None:
+    """Load the rows of the export files ``names`` as one run."""
+    runs = committed_runs(spark, store)
+    run = (runs[-1] + 1) if runs else 0
     new_rows = raw.where(F.col("_source_file").isin(names)).select(*cleaning.RAW_COLUMNS)
     firsts = cleaning.dedup_evaluations(new_rows)
     if runs:
@@ -134,19 +130,20 @@ def load_new_files(
 
     manifest = spark.createDataFrame([(n,) for n in names], "_source_file string").coalesce(1)
     manifest.write.mode("overwrite").parquet(f"{store}/manifest/run={run}")
-    return len(names)
 
 
 def incremental_load(
     spark: SparkSession, raw_path: str, store: str, files_per_run: int | None = None, max_runs: int | None = None
 ) -> DataFrame:
-    """Run loads until every delivered file is in the store; return the stored table."""
+    """Load every file delivered by now that the store lacks; return the stored table.
+
+    All new files make one run, or as many runs of ``files_per_run`` files as it takes, at most ``max_runs``.
+    """
     raw = read_evaluations_table_at(spark, raw_path)
-    done = 0
-    while max_runs is None or done < max_runs:
-        if load_new_files(spark, raw, store, files_per_run) == 0:
-            break
-        done += 1
+    names = pending_files(spark, raw, store)
+    size = files_per_run or max(1, len(names))
+    for at in list(range(0, len(names), size))[:max_runs]:
+        load_files(spark, raw, store, names[at:at + size])
     return read_clean_store(spark, store)
 
 
@@ -156,10 +153,10 @@ def read_evaluations_table_at(spark: SparkSession, path: str) -> DataFrame:
     return read_raw_evaluations(spark, path, keep_load_columns=True)
 
 
-def incremental_export_load(spark: SparkSession, data_dir: str, files_per_run: int = 64) -> DataFrame:
-    """Load the export files of ``data_dir`` run by run into the shared store."""
+def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the new export files of ``data_dir`` into the shared store."""
     from scorewise.sources.tables import table_path
 
     source = table_path(data_dir, "qa_evaluations")
     store = dataset_path(spark, f"incremental_export_load/{source_key(spark, source)}")
-    return incremental_load(spark, table_path(data_dir, "qa_evaluations"), store, files_per_run)
+    return incremental_load(spark, source, store)

@@ -2,9 +2,10 @@
 
 ``data_dir`` holds the input tables as ``qa_evaluations.parquet``,
 ``qa_agents.parquet`` and ``kpi_targets.parquet``. Every report reads the
-whole tables and builds its plan lazily; nothing runs until the caller
-acts on the result. Reports that write datasets put them under the
-session's output root (see ``scorewise.sources.store``).
+whole tables. The result is computed when the caller acts on it; what several
+parts of a report share, such as the deduplicated rows, is computed and stored
+while the plan is built. Reports that write datasets put them under the session's
+output root (see ``scorewise.sources.store``).
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def parse_evaluation_dates(spark, data_dir):
 
 
 def impute_missing_values(spark, data_dir):
-    return cleaning.impute_missing_values(parse_evaluation_dates(spark, data_dir))
+    return cleaning.impute_missing_values(cleaning.deduplicated(_raw(spark, data_dir)))
 
 
 def validate_evaluations(spark, data_dir):

@@ -1,6 +1,6 @@
 """Daily KPIs kept current from the evaluation stream.
 
-The first-delivery stream feeds ``foreachBatch``. A row that carries its
+Each micro-batch first stores its first deliveries. A row that carries its
 own CSAT is final once delivered: its validity and labels depend on it
 alone, so its contribution to its day is added once, as exact partial sums
 (decimal sums and counts). A row without CSAT takes a median over all rows
@@ -21,7 +21,7 @@ from scorewise.functions.numeric import EXACT_SUM_TYPE, round_even
 from scorewise.operators import cleaning
 from scorewise.plans.incremental import HIST_SCHEMA, _finish, _medians
 from scorewise.sources.tables import path_exists
-from scorewise.streaming.ingest import FIRST_DELIVERY_SCHEMA, first_deliveries, landing_pattern, read_evaluation_stream
+from scorewise.streaming.ingest import FIRST_DELIVERY_SCHEMA, landing_pattern, read_evaluation_stream, store_first_deliveries
 
 PARTIALS_SCHEMA = (
     "Date date, ids bigint, s_sum decimal(30,6), s_n bigint, p_sum bigint, p_n bigint, k_sum bigint, k_n bigint, "
@@ -78,9 +78,7 @@ class DailyKpiUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         r, cfg = self.root, self.config
-        firsts_path = f"{r}/firsts/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(firsts_path)
-        firsts = spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(firsts_path)
+        firsts = store_first_deliveries(batch, batch_id, f"{r}/firsts")
 
         own = firsts.where(F.col("Customer_Satisfaction").isNotNull())
         own.groupBy("Agent", "Process", "Customer_Satisfaction").agg(F.count(F.lit(1)).alias("_n")).write.mode(
@@ -124,7 +122,7 @@ def run_daily_kpis(
     spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, config: QualityConfig = DEFAULTS
 ) -> DataFrame:
     """Process everything available from ``source``; return the current daily table."""
-    stream = first_deliveries(read_evaluation_stream(spark, source, files_per_trigger))
+    stream = read_evaluation_stream(spark, source, files_per_trigger)
     q = (
         stream.writeStream.foreachBatch(DailyKpiUpdater(root, config))
         .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")

@@ -1,24 +1,20 @@
 """Streaming ingest of evaluation exports, keeping the first delivery per ID.
 
-Rows stream from a landing location in delivery order. A stateful operator
-keyed by Evaluation_ID remembers which IDs it has emitted; within one
-micro-batch it keeps the row with the smallest ``_row_order``, and any later
-repeat of a known ID is dropped however late it arrives. Progress and state
-live in the checkpoint folder, so a restarted query resumes where it
-stopped, and the file sink's log makes the output exactly-once.
+Rows stream from a landing location in delivery order. Each micro-batch keeps the row
+with the smallest ``_row_order`` per Evaluation_ID, leaves out the IDs that earlier
+batches stored, and writes the rest to a folder named by its batch id. So a repeat is
+dropped however late it arrives, and a batch that is replayed after a stop overwrites
+its own rows: none is lost and none counted twice.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from scorewise import schema
-from scorewise.operators.cleaning import RAW_COLUMNS
-from scorewise.sources.tables import map_missing_values
+from scorewise.operators.cleaning import RAW_COLUMNS, dedup_evaluations
+from scorewise.sources.tables import map_missing_values, path_exists
 
 FIRST_DELIVERY_SCHEMA = (
     "Evaluation_ID bigint, Date string, Agent string, Team string, Supervisor string, Process string, "
@@ -40,44 +36,37 @@ def read_evaluation_stream(spark: SparkSession, source: str, files_per_trigger:
     return map_missing_values(reader.parquet(source)).select(*RAW_COLUMNS)
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of an ID once; drop it on every later sight."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[[pdf["_row_order"].idxmin()]]
-        if best is None or row["_row_order"].iloc[0] < best["_row_order"].iloc[0]:
-            best = row
-    if best is not None:
-        state.update((True,))
-        yield best[list(RAW_COLUMNS)]
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Streaming dedup by Evaluation_ID; all null IDs form one key."""
-    return stream.groupBy("Evaluation_ID").applyInPandasWithState(
-        _first_delivery, FIRST_DELIVERY_SCHEMA, "emitted boolean", "append", GroupStateTimeout.NoTimeout
-    )
+def stored_deliveries(spark: SparkSession, sink: str) -> DataFrame:
+    """First deliveries stored so far, with the ``batch`` that brought them."""
+    columns = f"{FIRST_DELIVERY_SCHEMA}, batch bigint"
+    return spark.read.schema(columns).parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], columns)
+
+
+def store_first_deliveries(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """Store what a micro-batch delivers for the first time, and return it; all null IDs count as one."""
+    spark = batch.sparkSession
+    firsts = dedup_evaluations(batch)
+    if batch_id > 0:
+        earlier = stored_deliveries(spark, sink).where(F.col("batch") < batch_id).select(F.col("Evaluation_ID").alias("_known"))
+        firsts = firsts.join(earlier, F.col("Evaluation_ID").eqNullSafe(F.col("_known")), "left_anti")
+    path = f"{sink}/batch={batch_id}"
+    firsts.write.mode("overwrite").parquet(path)
+    return spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(path)
 
 
 def run_ingest(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Process everything available, then return the sink's first deliveries."""
-    out = first_deliveries(read_evaluation_stream(spark, source, files_per_trigger))
     q = (
-        out.writeStream.format("parquet")
-        .option("path", sink)
+        read_evaluation_stream(spark, source, files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: store_first_deliveries(batch, batch_id, sink))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(sink)
+    return stored_deliveries(spark, sink).drop("batch")
 
 
 def stream_evaluation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from scorewise import queries
+from scorewise import queries, schema
 from scorewise.operators import cleaning, trends
 from scorewise.plans import catalog, incremental, report_run, workbook_build
 from scorewise.sources.store import reload_clean_table
@@ -125,6 +125,21 @@ def test_stream_ingest_equals_dedup_after_restart(spark, sf001):
     assert out.exceptAll(expect).count() == 0
 
 
+def test_replayed_batches_store_first_deliveries_once(spark):
+    sink = tempfile.mkdtemp(prefix="firsts-")
+
+    def batch(*rows):  # made-up deliveries: (Evaluation_ID, _row_order)
+        df = spark.createDataFrame(list(rows), "Evaluation_ID bigint, _row_order bigint")
+        rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.RAW_EVALUATIONS if f.name in ingest.RAW_COLUMNS and f.name not in df.columns]
+        return df.select("*", *rest).select(*ingest.RAW_COLUMNS)
+
+    first, second = batch((1, 2), (1, 1), (None, 3)), batch((1, 4), (None, 5), (2, 7), (2, 6))
+    for n, df in ((0, first), (0, first), (1, second), (1, second)):
+        ingest.store_first_deliveries(df, n, sink)
+    got = {(r.Evaluation_ID, r._row_order) for r in ingest.stored_deliveries(spark, sink).collect()}
+    assert got == {(1, 1), (None, 3), (2, 6)} and ingest.stored_deliveries(spark, sink).count() == 3
+
+
 def test_stream_daily_kpis_equal_batch_trend(spark, sf001):
     landing = tempfile.mkdtemp(prefix="landing-")
     root = tempfile.mkdtemp(prefix="daily-")
