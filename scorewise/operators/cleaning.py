@@ -15,6 +15,9 @@ although it reads ``Pass`` afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -142,18 +145,22 @@ def impute_missing_values(df: DataFrame, config: QualityConfig = DEFAULTS) -> Da
 
 # ---------------------------------------------------------------- validity
 
+def validity_rules(config: QualityConfig = DEFAULTS) -> dict[str, Column]:
+    """What each checked column must fulfil; a null breaks its rule."""
+    return {
+        "Date": F.col("Date").isNotNull(),
+        "Evaluation_Score": F.col("Evaluation_Score").between(0, 100),
+        "Customer_Satisfaction": F.col("Customer_Satisfaction").between(1, 5),
+        "Resolution_Time_Min": F.col("Resolution_Time_Min") > 0,
+        "Errors": F.col("Errors") >= 0,
+        "Critical_Error": F.col("Critical_Error").isin(*config.allowed_critical),
+        "Status": F.col("Status").isin(*config.allowed_status),
+    }
+
+
 def validity_rule(config: QualityConfig = DEFAULTS) -> Column:
-    """True only when all seven rules hold; a null in any checked field gives false."""
-    rule = (
-        F.col("Date").isNotNull()
-        & F.col("Evaluation_Score").between(0, 100)
-        & F.col("Customer_Satisfaction").between(1, 5)
-        & (F.col("Resolution_Time_Min") > 0)
-        & (F.col("Errors") >= 0)
-        & F.col("Critical_Error").isin(*config.allowed_critical)
-        & F.col("Status").isin(*config.allowed_status)
-    )
-    return F.coalesce(rule, F.lit(False))
+    """True only when all rules hold; a null in any checked field gives false."""
+    return F.coalesce(reduce(and_, validity_rules(config).values()), F.lit(False))
 
 
 def validate_evaluations(df: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:

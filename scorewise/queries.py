@@ -18,6 +18,7 @@ from scorewise.operators import (
     breakdowns,
     charts,
     cleaning,
+    deliveries,
     insights,
     kpis,
     performance,
@@ -112,6 +113,16 @@ def cleaning_audit(spark, data_dir):
     return cleaning.cleaning_audit(_raw(spark, data_dir))
 
 
+def evaluation_quarantine(spark, data_dir):
+    """Store the evaluations that fail validation, for data stewards, and return them."""
+    raw = read_evaluations_table(spark, data_dir, keep_load_columns=True)
+    return _store_and_reload(spark, "evaluation_quarantine", data_dir, deliveries.evaluation_quarantine(raw))
+
+
+def evaluation_revisions(spark, data_dir):
+    return deliveries.evaluation_revisions(_raw(spark, data_dir))
+
+
 # ---------------------------------------------------------------- raw data quality
 
 def dq_dimensions(spark, data_dir):
