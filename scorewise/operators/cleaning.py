@@ -33,8 +33,8 @@ from scorewise.sources.store import materialize
 RAW_COLUMNS = tuple(BUSINESS_COLUMNS) + ("_row_order",)
 
 
-def dedup_evaluations(raw: DataFrame) -> DataFrame:
-    """Keep, per Evaluation_ID, the row with the smallest ``_row_order``.
+def dedup_evaluations(raw: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Keep, per Evaluation_ID, the row with the smallest ``_row_order``, with the columns ``extra``.
 
     All null IDs form one group. Rows are hash-partitioned by ID once and
     each partition is sorted by (ID, delivery order); nearly every ID is
@@ -42,7 +42,7 @@ def dedup_evaluations(raw: DataFrame) -> DataFrame:
     window keeps wide rows out of aggregation buffers.
     """
     w = Window.partitionBy("Evaluation_ID").orderBy("_row_order")
-    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*RAW_COLUMNS)
+    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*RAW_COLUMNS, *extra)
 
 
 def parse_evaluation_dates(df: DataFrame, date_col: str = "Date") -> DataFrame:
@@ -195,9 +195,9 @@ def finish_clean(df: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
     return derive_columns(normalize_labels(validate_evaluations(df, config), config), config)
 
 
-def deduplicated(raw: DataFrame) -> DataFrame:
+def deduplicated(raw: DataFrame, extra: tuple = ()) -> DataFrame:
     """Deduplicated rows with parsed dates, computed once for the steps that reuse them."""
-    return materialize(parse_evaluation_dates(dedup_evaluations(raw)))
+    return materialize(parse_evaluation_dates(dedup_evaluations(raw, extra)))
 
 
 def clean_evaluations(raw: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewise.operators import (
+    agent_models,
     approx,
     bi,
     breakdowns,
@@ -23,6 +24,7 @@ from scorewise.operators import (
     kpis,
     performance,
     quality,
+    reviews,
     roster,
     sql_analyses,
     stats,
@@ -105,6 +107,13 @@ def reload_clean_table(spark, data_dir, valid_only: bool = False):
     return store.reload_clean_table(spark, path, valid_only)
 
 
+def clean_csv_export(spark, data_dir):
+    """Export the clean table as CSV files with a header, replacing an earlier export, and read them back."""
+    path = _stored_path(spark, "clean_csv_export", data_dir)
+    store.write_clean_table(_clean(spark, data_dir), path, "csv")
+    return store.reload_clean_table(spark, path, fmt="csv")
+
+
 def valid_evaluations(spark, data_dir):
     return _valid(spark, data_dir)
 
@@ -211,6 +220,26 @@ def monthly_trend(spark, data_dir):
     return trends.monthly_trend(_valid(spark, data_dir))
 
 
+def monthly_restatements(spark, data_dir):
+    return trends.monthly_restatements(read_evaluations_table(spark, data_dir, keep_load_columns=True))
+
+
+def coaching_plan(spark, data_dir):
+    return reviews.coaching_plan(_valid(spark, data_dir))
+
+
+def weekly_target_alerts(spark, data_dir):
+    return reviews.weekly_target_alerts(_valid(spark, data_dir))
+
+
+def process_adjusted_agents(spark, data_dir):
+    return agent_models.process_adjusted_agents(_valid(spark, data_dir))
+
+
+def agent_score_forecast(spark, data_dir, month=None):
+    return agent_models.agent_score_forecast(_valid(spark, data_dir), month)
+
+
 def correlation_matrix(spark, data_dir):
     return stats.correlation_matrix(_valid(spark, data_dir))
 

@@ -63,15 +63,17 @@ _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-    "emptyValue": "",
-    "quoteAll": "true",
     "escape": "\"",
     "multiLine": "true",
+    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
 }
 
 
+#: What the reader makes of an empty text (``""``); a null has no quotes.
+_EMPTY_TEXT = "\x01empty\x01"
+
+
 def write_clean_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store the clean table (invalid rows included), replacing an earlier copy.
 
@@ -93,7 +95,11 @@ def reload_clean_table(spark: SparkSession, path: str, valid_only: bool = False,
     """
     require(spark, path, "stored clean table")
     reader = spark.read.schema(schema.CLEAN_EVALUATIONS)
-    df = reader.options(**_CSV_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
+    if fmt == "csv":
+        df = reader.options(**_CSV_OPTIONS, emptyValue=_EMPTY_TEXT).csv(path)
+        df = df.replace(_EMPTY_TEXT, "", [f.name for f in schema.CLEAN_EVALUATIONS if f.dataType.typeName() == "string"])
+    else:
+        df = reader.parquet(path)
     if valid_only:
         df = df.where(F.col("data_valid"))
     return df.select(*schema.CLEAN_COLUMNS)
