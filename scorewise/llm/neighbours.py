@@ -1,14 +1,15 @@
 """Approximate nearest neighbours by balanced posting lists.
 
 Centroids come from a bounded sample, split in two again and again until every part is
-small, so the lists are balanced. They are searched through a graph that links each
-centroid with its nearest ones. Every vector is put on the list of its nearest centroid,
-and vectors near a boundary on the lists beyond it too. A query reads only the lists
-whose centroids are not much farther away than its nearest one.
+small, so the lists are balanced. The sample bounds their number, so every vector is
+compared with all of them. It is put on the list of its nearest centroid, and vectors near
+a boundary on the lists beyond it too. A query reads only the lists whose centroids are not
+much farther away than its nearest one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,30 +51,11 @@ def balanced_centroids(x: np.ndarray, most: int) -> np.ndarray:
     return _unit(np.array(done))
 
 
-class CentroidGraph:
-    """Best-first search over centroids, for whole batches of vectors."""
-
-    def __init__(self, centroids: np.ndarray, degree: int = 16):
-        self.centroids = centroids
-        n = len(centroids)
-        near = np.argsort(-(centroids @ centroids.T), axis=1)[:, 1:degree + 1]
-        self.links = np.hstack([near, (np.arange(n)[:, None] * 7 + np.array([1, n // 2 + 1])) % n])  # two far links
-        self.entries = np.unique(np.linspace(0, n - 1, 32).astype(int))
-
-    def search(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroids found for each unit vector, nearest first, and their distances."""
-        width = min(width, len(self.centroids))
-        best = np.tile(self.entries, (len(x), 1))
-        for _ in range(12):
-            pool = np.sort(np.hstack([best, self.links[best[:, :16]].reshape(len(x), -1)]), axis=1)
-            score = np.einsum("ijk,ik->ij", self.centroids[pool], x)
-            score[:, 1:][pool[:, 1:] == pool[:, :-1]] = -np.inf
-            order = np.argsort(-score, axis=1, kind="stable")[:, :max(width, 16)]
-            found = np.take_along_axis(pool, order, 1)
-            if found.shape == best.shape and (found == best).all():
-                break
-            best, kept = found, np.take_along_axis(score, order, 1)
-        return best[:, :width], np.sqrt(np.maximum(0, 2 - 2 * kept[:, :width]))
+def nearest_centroids(centroids: np.ndarray, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` nearest centroids of each unit vector, nearest first, and their distances."""
+    score = x @ centroids.T
+    lists = np.argsort(-score, axis=1, kind="stable")[:, :width]
+    return lists, np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(score, lists, 1)))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -87,14 +69,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _on_lists(vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float) -> DataFrame:
+def _on_lists(vectors: DataFrame, centroids: np.ndarray, width: int, ratio: float) -> DataFrame:
     """A row for each list that a vector belongs to or reads."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 b = whole.slice(at, 512)
-                lists, away = graph.search(_unit(_matrix(b.column("embedding"))), width)
+                lists, away = nearest_centroids(centroids, _unit(_matrix(b.column("embedding"))), width)
                 row, place = np.nonzero(away <= (1 + ratio) * away[:, :1] + 1e-6)
                 picked = b.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(lists[row, place].astype(np.int32))], ["vec_id", "embedding", "list"])
@@ -123,14 +105,15 @@ def _compare(k: int):
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, sample_rows: int = 20_000, list_rows: int = 32,
-                       probes: int = 48, spread: float = 0.1, reach: float = 0.5) -> DataFrame:
+                       probes: int = 48, probe_share: float = 1 / 6, spread: float = 0.1, reach: float = 0.5) -> DataFrame:
     """The ``k`` rows of ``vectors`` (``vec_id``, ``embedding``) with the largest cosine to each query.
 
     Queries are the rows for which the condition ``is_query`` holds; a query is no
     neighbour of its own. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, ties going
     to the smaller ``vec_id``. The centroids are fitted on at most ``sample_rows`` rows, with
-    ``list_rows`` of them to a list; every row is indexed. A query that finds fewer than ``k``
-    rows on its lists reads all lists. Vectors that are null, empty, zero or hold null or
+    ``list_rows`` of them to a list; every row is indexed. A query reads at most ``probes`` lists
+    or, where that is more, ``probe_share`` of all lists, so recall holds as tables grow. One that
+    finds fewer than ``k`` rows on its lists reads all lists. Vectors that are null, empty, zero or hold null or
     non-finite values take no part; all others must have one length. Other columns are ignored.
     """
     with Scratch(vectors.sparkSession) as scratch:
@@ -143,8 +126,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, sample_rows: in
         empty = vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
         if not len(sample):
             return empty
-        graph = CentroidGraph(balanced_centroids(_unit(_matrix(sample)), list_rows))
-        placed = _on_lists(members, graph, 4, spread)
+        centroids = balanced_centroids(_unit(_matrix(sample)), list_rows)
+        probes = max(probes, math.ceil(probe_share * len(centroids)))
+        placed = _on_lists(members, centroids, 4, spread)
         blocks = scratch.save(placed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "list_sizes")
         placed = scratch.save(placed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).drop("blocks"), "postings")
         queries = scratch.save(rows.where(is_query), "queries")
@@ -155,9 +139,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, sample_rows: in
             best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
             return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
-        first = scratch.save(answers(_on_lists(queries, graph, probes, reach)), "answers")
+        first = scratch.save(answers(_on_lists(queries, centroids, probes, reach)), "answers")
         enough = first.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"))
-        short = queries.join(enough, "vec_id", "left_anti").withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(len(graph.centroids) - 1))))
+        short = queries.join(enough, "vec_id", "left_anti").withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(len(centroids) - 1))))
         again = scratch.save(answers(short), "second_answers")
         result = first.join(again.select("query_id").distinct(), "query_id", "left_anti").unionByName(again)
         return scratch.keep(result.select("query_id", "rank", "vec_id", "score"), "neighbours")

@@ -42,6 +42,18 @@ def test_recall_on_the_table(spark, folder, request):
     _check(queries.nearest_embeddings(spark, data_folder), truth, 0.9)
 
 
+def test_recall_with_many_lists(spark):
+    # Made-up vectors in ten wide, overlapping groups, where neighbours lie on many lists.
+    rng = np.random.default_rng(2)
+    groups = rng.normal(0, 0.009, (10, 64))
+    x = groups[rng.integers(0, 10, 20_000)] + rng.normal(0, 0.125, (20_000, 64))
+    frame = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(frame, F.col("vec_id") % 100 == 0).collect()}
+    truth = {(q, int(i)) for q in range(0, len(x), 100) for i in np.argsort(-(x @ x[q]))[1:6]}
+    assert len(found & truth) >= 0.9 * len(truth)
+
+
 def test_odd_and_equal_vectors(spark):
     rng = np.random.default_rng(0)
     inf, nan = float("inf"), float("nan")
