@@ -89,8 +89,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secret candidates of all documents, judged by a forest trained on findings with a clear context."""
     with Scratch(spark) as scratch:
         found = scratch.keep(secrets.find_candidates(table(spark, data_dir, "documents"), "source"), "candidates")
-        labelled = found.withColumn("label", secrets.presumed_label(F.col("candidate"), F.col("before")))
-        scored = secrets.score_candidates(found, secrets.fit_secret_model(labelled))
+        scored = secrets.score_candidates(found, secrets.fit_secret_model(secrets.presumed_findings(found)))
     return scored.select("doc_id", "nth", F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")
 
 

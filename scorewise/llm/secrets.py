@@ -25,6 +25,9 @@ DICTIONARY = (
 )
 SECRET_WORDS = "api|auth|bearer|credential|key|passphrase|passwd|password|pwd|secret|token"
 HARMLESS_WORDS = "checksum|commit|digest|example|hash|isbn|md5|order|sha1|sha256|uuid|version"
+#: Ends of a text before a candidate: an assignment to a secret's name, a harmless name.
+_ASSIGNED = f"(?:{SECRET_WORDS})[\\w-]*[\"']?\\s*[=:]\\s*[\"']?$"
+_HARMLESS = f"(?<![a-z0-9.@-])(?:{HARMLESS_WORDS})(?![a-z0-9])\\W*$"
 FEATURES = (
     "length", "changes", "digits", "distinct", "hex_only", "dictionary", "test_path", "secret_word", "harmless_word", "assigned", "quoted",
 )
@@ -53,7 +56,7 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
     values = (
         n, (F.char_length(kinds) - 1) / n, F.char_length(F.regexp_replace(candidate, "[^0-9]", "")) / n, F.size(F.array_distinct(F.split(candidate, ""))) / n,
         candidate.rlike("^[0-9a-fA-F]+$"), 1 - F.char_length(bare) / n, F.lower(path).rlike("test|example|sample|fixture|mock|docs?/"),
-        said.rlike(SECRET_WORDS), said.rlike(HARMLESS_WORDS), said.rlike("[=:]\\s*[\"']?$"), before.rlike("[\"']$") & after.isin("'", '"'),
+        said.rlike(SECRET_WORDS), said.rlike(_HARMLESS), said.rlike("[=:]\\s*[\"']?$"), before.rlike("[\"']$") & after.isin("'", '"'),
     )
     return F.array(*(v.cast("double") for v in values))
 
@@ -84,9 +87,19 @@ def score_candidates(findings: DataFrame, model: RandomForestClassificationModel
 def presumed_label(candidate: Column, before: Column) -> Column:
     """A label for findings that nobody has reviewed, where the context leaves little doubt.
 
-    1: a mixed candidate assigned to a name such as ``token``; 0: a plain number, or a candidate
-    with a harmless name or no assignment before it; null: anything else.
+    1: assigned to a name such as ``token``; 0: any other plain number, or a candidate right
+    after a harmless name; null: anything else.
     """
     said = F.lower(before)
-    assigned = said.rlike(f"(?:{SECRET_WORDS})[\\w-]*[\"']?\\s*[=:]\\s*[\"']?$")
-    return F.when(candidate.rlike("^[0-9-]+$") | said.rlike(HARMLESS_WORDS) | ~said.rlike("[=:]"), 0).when(assigned, 1)
+    return F.when(said.rlike(_ASSIGNED), 1).when(candidate.rlike("^[0-9-]+$") | said.rlike(_HARMLESS), 0)
+
+
+def presumed_findings(findings: DataFrame) -> DataFrame:
+    """``findings`` with a presumed ``label``, and its secrets once more without their context.
+
+    A key is as secret bare in prose or in a key block as behind its name, so a forest must
+    not learn that only assigned ones count.
+    """
+    labelled = findings.withColumn("label", presumed_label(F.col("candidate"), F.col("before")))
+    bare = labelled.where("label = 1").withColumns({"before": F.lit(""), "after": F.lit("")})
+    return labelled.unionByName(bare)

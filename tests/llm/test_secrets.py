@@ -27,6 +27,18 @@ def test_forest_on_held_out_findings(spark):
     assert held.where(F.col("is_secret") == (F.col("label") == 1)).count() >= 0.97 * held.count()
 
 
+def test_context_does_not_hide_secrets(spark):
+    # All keys, numbers and addresses are made up.
+    rng = random.Random(4)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    texts = [t for _ in range(60) for t in (f'token = "{key()}"', f"card {rng.randint(10**15, 10**16 - 1)} ", f"sha1 checksum {key()} ")]
+    hidden = [f'mail x@mail6.example.com token = "{key()}"', f'order it: api_key = "{key()}"', f"he wrote {key()} on the wall"]
+    docs = spark.createDataFrame(list(enumerate(texts + hidden)), "doc_id bigint, text string")
+    found = secrets.find_candidates(docs)
+    scored = secrets.score_candidates(found, secrets.fit_secret_model(secrets.presumed_findings(found)))
+    assert {r.doc_id for r in scored.where("is_secret").collect()} == {k for k in range(len(texts + hidden)) if k % 3 == 0 or k >= len(texts)}
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(k, t) for k, t in enumerate([None, "", "short1", "a1" * 20_000, 'k="' + "b2" * 9 + '"x' + "c3" * 9])], "doc_id bigint, text string")
     found = secrets.find_candidates(docs)
