@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewise.llm import contamination, near_duplicates, packing, quality, queries, surrogates
-from scorewise.sources.scratch import Scratch, small_side
+from scorewise.sources.scratch import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,8 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    extra = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(small_side(extra), "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.remove_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -113,6 +113,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has no contaminated text, with all their columns."""
-    bad = contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(small_side(bad), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose text is not contaminated, with all their columns.
+
+    Every row is judged by its own text, whether its ``doc_id`` is null or repeats.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    bad = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).where("contaminated").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(small_side(bad), "_row", "left_anti").select(*docs.columns)

@@ -187,3 +187,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         component = F.when(F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.coalesce("component_id", "doc_id"))
         return scratch.keep(rows.select("doc_id", "n_shingles", component.alias("component_id"))
                             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))), "near_duplicates")
+
+
+def remove_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with all its columns.
+
+    The one with the smallest ``doc_id`` stays, a null one only if there is no other. Every
+    row is judged by its own text, whether its ``doc_id`` is null or repeats. Rows without
+    words all stay.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_shingles > 0")
+    found = found.groupBy(F.col("doc_id").alias("_row"), "component_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("place")).distinct()
+    first = found.join(ids, "_row").groupBy("component_id").agg(F.min("place")["_row"].alias("first"))
+    marked = found.join(first, "component_id").select("_row", (F.col("_row") == F.col("first")).alias("stays"), "n").where("n > 1 or not stays")
+    marked = Scratch(docs.sparkSession).keep(marked, "marked")
+    left = rows.join(small_side(marked.select("_row")), "_row", "left_anti")
+    repeated = marked.where("stays").select("_row")
+    if not repeated.isEmpty():
+        left = left.unionByName(rows.join(small_side(repeated), "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(*docs.columns)

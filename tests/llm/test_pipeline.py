@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from scorewise.llm import queries
+from scorewise.llm import contamination, near_duplicates, queries
 from scorewise.sources.scratch import Scratch
 
 
@@ -18,3 +18,16 @@ def test_stages(spark, odd_dir):
         before = left
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_rows_with_repeated_or_missing_ids(spark):
+    copied, unique, passage = (" ".join(f"{w}{i}" for i in range(40)) for w in "cup")
+    rows = [(3, copied), (5, copied), (5, unique), (7, unique), (7, unique), (None, copied), (None, copied), (None, passage), (None, passage), (9, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = near_duplicates.remove_near_duplicates(docs)
+    key = lambda r: (str(r[0]), str(r[1]))
+    want = [(3, copied), (5, unique), (None, passage), (9, ""), (None, None)]
+    assert sorted(map(tuple, left.collect()), key=key) == sorted(want, key=key)
+    clean = contamination.remove_contaminated(docs, spark.createDataFrame([(1, passage), (2, copied)], "item_id bigint, text string"))
+    want = [(5, unique), (7, unique), (7, unique), (9, ""), (None, None)]
+    assert sorted(map(tuple, clean.collect()), key=key) == sorted(want, key=key)
