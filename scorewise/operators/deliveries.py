@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from scorewise.config import BUSINESS_COLUMNS, DEFAULTS, QualityConfig
 from scorewise.functions.numeric import EXACT_SUM_TYPE
@@ -26,15 +25,15 @@ def evaluation_quarantine(raw: DataFrame, config: QualityConfig = DEFAULTS) -> D
 def evaluation_revisions(raw: DataFrame) -> DataFrame:
     """IDs that were delivered with different values, and what changed from the first to the last row.
 
-    Nearly all IDs come once, so single rows leave before anything is compared.
+    Equal rows are counted first, in every task, so an ID with very many rows burdens no single one.
     """
     values = [c for c in BUSINESS_COLUMNS if c != "Evaluation_ID"]
-    same_id = Window.partitionBy("Evaluation_ID")
-    repeated = raw.where("Evaluation_ID is not null").withColumn("_n", F.count(F.lit(1)).over(same_id)).where("_n > 1")
+    versions = raw.where("Evaluation_ID is not null").groupBy("Evaluation_ID", *values).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row_order").alias("_first"), F.max("_row_order").alias("_last"))
     row = F.struct(*values)
-    found = repeated.groupBy("Evaluation_ID").agg(
-        F.count(F.lit(1)).alias("Deliveries"), F.size(F.collect_set(row)).cast("long").alias("Versions"),
-        F.min_by(row, "_row_order").alias("a"), F.max_by(row, "_row_order").alias("b"),
+    found = versions.groupBy("Evaluation_ID").agg(
+        F.sum("_n").alias("Deliveries"), F.count(F.lit(1)).alias("Versions"),
+        F.min_by(row, "_first").alias("a"), F.max_by(row, "_last").alias("b"),
     ).where("Versions > 1")
     score = lambda side: F.col(f"{side}.Evaluation_Score")
     changed = [F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in values]

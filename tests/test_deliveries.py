@@ -25,3 +25,8 @@ def test_revisions_of_made_up_deliveries(spark):
     rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.RAW_EVALUATIONS if f.name not in df.columns]
     got = [tuple(r) for r in evaluation_revisions(df.select("*", *rest)).orderBy("Evaluation_ID").collect()]
     assert got == [(1, 3, 2, 80.1, 88.3, 8.2, "Pass", "Fail", ["Evaluation_Score", "Status"]), (3, 3, 2, None, None, None, None, None, [])]
+
+
+def test_revisions_are_counted_before_rows_meet(spark, sf001):
+    plan = queries.evaluation_revisions(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "collect_set" not in plan
