@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of key characters with a digit in it. Most are harmless: card
+A candidate is a long run of key characters with a digit in it, or any value assigned to a
+name such as ``password``. Most are harmless: card
 and order numbers, file names, checksums. A random forest tells them apart by length, by
 how often the kind of character changes, by how much of the candidate dictionary words
 cover, by the path it was found under and by the words around it. It is trained on
@@ -14,7 +15,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+\d)[A-Za-z0-9+/_=-]{16,}+"
 #: Frequent words and word parts of English text and source code.
 DICTIONARY = (
     "able", "access", "account", "address", "and", "back", "build", "class", "client", "code", "com", "config", "content", "data",
@@ -25,8 +25,17 @@ DICTIONARY = (
 )
 SECRET_WORDS = "api|auth|bearer|credential|key|passphrase|passwd|password|pwd|secret|token"
 HARMLESS_WORDS = "checksum|commit|digest|example|hash|isbn|md5|order|sha1|sha256|uuid|version"
+_TO_SECRET = f"(?i:{SECRET_WORDS})[\\w-]{{0,20}}[\"']?\\s{{0,3}}[=:]>?\\s{{0,3}}(?i:(?:bearer|basic)\\s)?"
+#: A value in quotes or without spaces, after an assignment to a secret's name.
+_VALUE = (
+    f"(?<=[\"'])(?<={_TO_SECRET}\")[^\"\\n]++(?=\")|(?<=[\"'])(?<={_TO_SECRET}')[^'\\n]++(?=')"
+    f"|(?<=[=:>\\s])(?=[^\\s\"'=:>])(?<=[=:]>?\\s{{0,3}}|(?i:bearer|basic)\\s)(?<={_TO_SECRET})(?!(?i:bearer|basic)\\s)[^\\s\"']*[^\\s\"'.,;)]"
+)
+_KEY = f"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+\\d)(?=[A-Za-z0-9+/_=-]{{16}})(?![\\w-]{{0,30}}?(?i:{SECRET_WORDS})[\\w-]{{0,20}}=)[A-Za-z0-9+/_=-]{{16,}}+"
+#: The first characters before a place decide whether a value is tried there at all.
+CANDIDATE = f"(?<=[=:>\\s\"'])(?:{_VALUE})|{_KEY}"
 #: Ends of a text before a candidate: an assignment to a secret's name, a harmless name.
-_ASSIGNED = f"(?:{SECRET_WORDS})[\\w-]*[\"']?\\s*[=:]\\s*[\"']?$"
+_ASSIGNED = f"{_TO_SECRET}[\"']?$"
 _HARMLESS = f"(?<![a-z0-9.@-])(?:{HARMLESS_WORDS})(?![a-z0-9])\\W*$"
 FEATURES = (
     "length", "changes", "digits", "distinct", "hex_only", "dictionary", "test_path", "secret_word", "harmless_word", "assigned", "quoted",
@@ -50,13 +59,13 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 def features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
     """The features of a candidate, in the order of FEATURES."""
     n = F.char_length(candidate)
-    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(candidate, "[a-z]+", "l"), "[A-Z]+", "U"), "[0-9]+", "9"), "[+/_=-]+", ".")
+    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(candidate, "[a-z]+", "l"), "[A-Z]+", "U"), "[0-9]+", "9"), "[^lU9]+", ".")
     bare = F.regexp_replace(F.lower(candidate), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
     said = F.lower(before)
     values = (
         n, (F.char_length(kinds) - 1) / n, F.char_length(F.regexp_replace(candidate, "[^0-9]", "")) / n, F.size(F.array_distinct(F.split(candidate, ""))) / n,
         candidate.rlike("^[0-9a-fA-F]+$"), 1 - F.char_length(bare) / n, F.lower(path).rlike("test|example|sample|fixture|mock|docs?/"),
-        said.rlike(SECRET_WORDS), said.rlike(_HARMLESS), said.rlike("[=:]\\s*[\"']?$"), before.rlike("[\"']$") & after.isin("'", '"'),
+        said.rlike(SECRET_WORDS), said.rlike(_HARMLESS), said.rlike("[=:]>?\\s*(?:(?:bearer|basic)\\s)?[\"']?$"), before.rlike("[\"']$") & after.isin("'", '"'),
     )
     return F.array(*(v.cast("double") for v in values))
 
@@ -87,11 +96,12 @@ def score_candidates(findings: DataFrame, model: RandomForestClassificationModel
 def presumed_label(candidate: Column, before: Column) -> Column:
     """A label for findings that nobody has reviewed, where the context leaves little doubt.
 
-    1: assigned to a name such as ``token``; 0: any other plain number, or a candidate right
+    1: assigned to a name such as ``token``, in quotes or not just letters; 0: any other plain number, or a candidate right
     after a harmless name; null: anything else.
     """
     said = F.lower(before)
-    return F.when(said.rlike(_ASSIGNED), 1).when(candidate.rlike("^[0-9-]+$") | said.rlike(_HARMLESS), 0)
+    clear = before.rlike("[\"']$") | candidate.rlike("[^\\p{L}]")
+    return F.when(said.rlike(_ASSIGNED) & clear, 1).when(candidate.rlike("^[0-9-]+$") | said.rlike(_HARMLESS), 0)
 
 
 def presumed_findings(findings: DataFrame) -> DataFrame:

@@ -39,6 +39,19 @@ def test_context_does_not_hide_secrets(spark):
     assert {r.doc_id for r in scored.where("is_secret").collect()} == {k for k in range(len(texts + hidden)) if k % 3 == 0 or k >= len(texts)}
 
 
+def test_values_of_secret_names_are_candidates(spark):
+    # All credentials are made up.
+    cases = {
+        'password = "Tr0ub4dor&3"': ["Tr0ub4dor&3"], "passphrase: 'correct horse battery'": ["correct horse battery"], "DB_PASSWORD=pa$$.w@rd!x, next": ["pa$$.w@rd!x"],
+        "api_key=0123456789abcdef0123": ["0123456789abcdef0123"], "Authorization: Bearer ab.cd.ef": ["ab.cd.ef"], '{"token": "x1"}': ["x1"], "see the password page": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    got = {k: [] for k in range(len(cases))}
+    for r in secrets.find_candidates(docs).orderBy("doc_id", "nth").collect():
+        got[r.doc_id].append(r.candidate)
+    assert list(got.values()) == list(cases.values())
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(k, t) for k, t in enumerate([None, "", "short1", "a1" * 20_000, 'k="' + "b2" * 9 + '"x' + "c3" * 9])], "doc_id bigint, text string")
     found = secrets.find_candidates(docs)
