@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.llm import (
-    chat_format, contamination, near_duplicates, neighbours, packing, quality, repeated_spans, secrets, surrogates, token_files,
+    chat_format, contamination, lattice, near_duplicates, neighbours, packing, quality, repeated_spans, secrets, surrogates, token_files,
 )
 from scorewise.sources.scratch import Scratch
 from scorewise.sources.tables import table_path
@@ -97,3 +97,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the spans of earlier ones."""
     kept = repeated_spans.remove_repeated_spans(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learnt from nine in ten of them."""
+    docs, held_out = table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = lattice.score_texts(docs, ~held_out, tokenizer_file("piece_bpe_32k.model"), F.col("lang"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
