@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.llm import (
-    chat_format, contamination, lattice, near_duplicates, neighbours, packing, quality, repeated_spans, secrets, surrogates, token_files,
+    alignment, chat_format, contamination, lattice, near_duplicates, neighbours, packing, quality, repeated_spans, secrets, surrogates, token_files,
 )
 from scorewise.sources.scratch import Scratch
 from scorewise.sources.tables import table_path
@@ -104,3 +104,10 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scores = lattice.score_texts(docs, ~held_out, tokenizer_file("piece_bpe_32k.model"), F.col("lang"))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document."""
+    found = alignment.align_tokenizers(
+        table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), keep_groups=False)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
