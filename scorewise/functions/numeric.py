@@ -1,8 +1,9 @@
 """Numeric expressions whose result does not depend on partitioning.
 
-Means of measured values sum the values as decimals, so the total is exact
-whatever order the partial sums arrive in, and then divide once in double
-precision. Two runs over differently split files give bit-identical means.
+Sums are kept as whole numbers and decimals, so the total is exact whatever order the
+partial sums arrive in; a mean divides once, in double precision. Two runs over
+differently split files give bit-identical means. The partial sums can be stored and
+merged later (``exact_parts``, ``merge_parts``).
 Rounding goes through decimals: a mean of exactly 4.075 is a tie, although
 no double equals it, and is rounded as one.
 """
@@ -11,26 +12,84 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-# Exact accumulator for one-decimal business values (scores, CSAT, minutes).
+# Exact type of single one-decimal business values (scores, CSAT).
 EXACT_SUM_TYPE = "decimal(20,6)"
 # Wide enough to recover the exact value of a quotient from its nearest double.
 ROUNDING_TYPE = "decimal(38,12)"
 
+# Fields of a stored sum: the number of values, then sums of values by their form.
+PARTS_TYPE = "struct<n:bigint,thousandths:bigint,fine:decimal(38,20),large:decimal(38,12),huge:decimal(38,0),beyond:double>"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_parts(c, weight=None) -> Column:
+    """Aggregate: the exact sum of a numeric column, as a struct that ``merge_parts`` adds up.
+
+    Every value goes to one field, in which it is exact: below 10,000 with up to three
+    decimals, below 10,000 with up to 20 decimals (smaller digits are rounded value by value), below 1e16, below 1e28.
+    Larger values, infinities and NaN are added as doubles. ``weight`` counts a value several times.
+    """
+    x = _col(c).cast("double")
+    size, whole = F.abs(x), F.rint(x * 1000.0)
+    short = (size < 1e4) & (whole / 1000.0 == x)
+    times = (lambda term, kind: term) if weight is None else (lambda term, kind: term * _col(weight).cast(kind))
+    count = F.count(x) if weight is None else F.sum(F.when(x.isNotNull(), _col(weight)))
+    sums = {
+        "thousandths": times(F.when(short, whole.cast("long")), "long"),
+        "fine": times(F.when((size < 1e4) & ~short, x.try_cast("decimal(28,20)")), "decimal(9,0)"),
+        "large": times(F.when((size >= 1e4) & (size < 1e16), x.try_cast("decimal(28,12)")), "decimal(9,0)"),
+        "huge": times(F.when((size >= 1e16) & (size < 1e28), x.try_cast("decimal(28,0)")), "decimal(9,0)"),
+        "beyond": times(F.when(size >= 1e28, x), "double"),
+    }
+    return F.struct(count.cast("long").alias("n"), *(F.sum(v).alias(k) for k, v in sums.items())).cast(PARTS_TYPE)
+
+
+def merge_parts(parts, over: WindowSpec | None = None) -> Column:
+    """Aggregate: stored sums added up, over a group or a window."""
+    p = _col(parts)
+    sums = [(k, F.sum(p[k])) for k in ("n", "thousandths", "fine", "large", "huge", "beyond")]
+    return F.struct(*((s.over(over) if over is not None else s).alias(k) for k, s in sums)).cast(PARTS_TYPE)
+
+
+def parts_sum(parts) -> Column:
+    """The double nearest to a stored sum; null without values."""
+    p = _col(parts)
+    terms = [p["thousandths"].cast("decimal(20,0)") * F.lit("0.001").cast("decimal(4,3)"), p["fine"], p["large"], p["huge"]]
+
+    def exactly(kind: str) -> Column:
+        first, *rest = [F.coalesce(t, F.lit(0)).try_cast(kind) for t in terms]
+        for t in rest:
+            first = first + t
+        return first.cast("double")
+
+    # Sums too large for the first type need fewer decimals than the second one has.
+    exact = F.coalesce(exactly("decimal(35,19)"), exactly("decimal(35,6)"), sum((F.coalesce(t.cast("double"), F.lit(0.0)) for t in terms), F.lit(0.0)))
+    plain = p["fine"].isNull() & p["large"].isNull() & p["huge"].isNull()
+    total = F.when(plain, terms[0].cast("double")).otherwise(exact)
+    return F.when(p["n"] > 0, F.when(p["beyond"].isNull(), total).otherwise(p["beyond"] + F.coalesce(total, F.lit(0.0))))
+
+
+def parts_mean(parts) -> Column:
+    """The mean of the values behind a stored sum; null when there are none."""
+    p = _col(parts)
+    others = p["fine"].isNull() & p["large"].isNull() & p["huge"].isNull() & p["beyond"].isNull()
+    # Whole numbers divide with a single rounding, so a mean of exactly 87.4 is 87.4.
+    return F.when(others, F.try_divide(p["thousandths"].cast("double"), p["n"] * 1000.0)).otherwise(F.try_divide(parts_sum(p), p["n"]))
+
+
 def exact_sum(c) -> Column:
-    """Sum of a numeric column as an exact decimal, returned as double."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    """Sum of a numeric column, exact until it becomes a double."""
+    return parts_sum(exact_parts(c))
 
 
 def mean_of(c) -> Column:
     """Mean of the non-null values; null when there are none."""
-    c = _col(c)
-    return F.try_divide(exact_sum(c), F.count(c))
+    return parts_mean(exact_parts(c))
 
 
 def flag_mean_pct(flag) -> Column:
@@ -44,14 +103,20 @@ def pct_of(hits: Column, rows: Column) -> Column:
     return F.try_divide(hits.cast("double") * F.lit(100.0), rows)
 
 
+def _rounded(c, how, places: int) -> Column:
+    x = _col(c)
+    # Doubles from 1e15 on have no decimals worth rounding; infinities and NaN stay as they are.
+    return F.when(F.abs(x) < 1e15, how(x.try_cast(ROUNDING_TYPE), places).cast("double")).otherwise(x.cast("double"))
+
+
 def round_even(c, places: int = 2) -> Column:
     """Round the exact value half to even."""
-    return F.bround(_col(c).try_cast(ROUNDING_TYPE), places).cast("double")
+    return _rounded(c, F.bround, places)
 
 
 def round_half_up(c, places: int = 2) -> Column:
     """Round the exact value half away from zero."""
-    return F.round(_col(c).try_cast(ROUNDING_TYPE), places).cast("double")
+    return _rounded(c, F.round, places)
 
 
 def safe_corr(x, y) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.functions.dates import bi_week, day_name, month_name
-from scorewise.functions.numeric import EXACT_SUM_TYPE, band, mean_of
+from scorewise.functions.numeric import band, mean_of
+from scorewise.operators.cube import cell_measures, measure_cells
 from scorewise.operators.ranking import rank_by_value
 from scorewise.sources.store import materialize
 
@@ -59,38 +60,12 @@ def _check_grouping(by) -> list[str]:
 
 def bi_measures_by_slice(clean: DataFrame, by=("Team",), slicers: Slicers = NO_SLICERS, config: QualityConfig = DEFAULTS) -> DataFrame:
     by = _check_grouping(by)
-    df = slicers.apply(clean)
-    dec = EXACT_SUM_TYPE
-    inner = list(dict.fromkeys(by + ["Agent"]))
-    per_agent = df.groupBy(*inner).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("Evaluation_Score").cast(dec)).alias("_s"), F.count("Evaluation_Score").alias("_sn"),
-        F.sum(F.col("Errors").cast(dec)).alias("_e"), F.count("Errors").alias("_en"), F.sum("Errors").alias("_esum"),
-        F.sum(F.col("Customer_Satisfaction").cast(dec)).alias("_c"), F.count("Customer_Satisfaction").alias("_cn"),
-        F.sum(F.col("Resolution_Time_Min").cast(dec)).alias("_m"), F.count("Resolution_Time_Min").alias("_mn"),
-        F.max("Resolution_Time_Min").alias("_mmax"), F.min("Resolution_Time_Min").alias("_mmin"),
-        F.count_if(F.col("Status") == "Pass").alias("_pass"),
-        F.count_if(F.col("Critical_Error") == "Yes").alias("_crit"),
-    )
+    cells = measure_cells(slicers.apply(clean), list(dict.fromkeys([*by, "Agent"])))
+    return with_targets(cell_measures(cells, by), by, config)
+
 
-    def mean(s: str, n: str) -> Column:
-        return F.try_divide(F.sum(s).cast("double"), F.sum(n))
-
-    agg = [
-        F.sum("_rows").cast("long").alias("Total_Evaluations"),
-        F.count("Agent").cast("long").alias("Agents_Evaluated"),
-        mean("_s", "_sn").alias("Avg_QA_Score"),
-        F.coalesce(F.try_divide(F.sum("_pass").cast("double"), F.sum("_rows")), F.lit(0.0)).alias("Pass_Rate"),
-        F.coalesce(F.try_divide(F.sum("_crit").cast("double"), F.sum("_rows")), F.lit(0.0)).alias("Critical_Error_Rate"),
-        F.sum("_crit").cast("long").alias("Critical_Errors"),
-        mean("_e", "_en").alias("Avg_Errors"),
-        F.sum("_esum").cast("long").alias("Total_Errors"),
-        mean("_c", "_cn").alias("Avg_CSAT"),
-        mean("_m", "_mn").alias("Avg_Resolution_Min"),
-        F.max("_mmax").alias("Max_Resolution_Min"),
-        F.min("_mmin").alias("Min_Resolution_Min"),
-    ]
-    g = per_agent.groupBy(*by).agg(*agg) if by else per_agent.agg(*agg)
+def with_targets(g: DataFrame, by: list[str], config: QualityConfig = DEFAULTS) -> DataFrame:
+    """Measures of the BI model with their percentages and gaps to the targets, in order."""
     return g.select(
         *by, "Total_Evaluations", "Agents_Evaluated", "Avg_QA_Score",
         (F.col("Avg_QA_Score") - config.qa_score_target).alias("QA_Score_vs_Target"),

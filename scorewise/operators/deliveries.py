@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewise.config import BUSINESS_COLUMNS, DEFAULTS, QualityConfig
-from scorewise.functions.numeric import EXACT_SUM_TYPE
+from scorewise.functions.numeric import round_even
 from scorewise.operators import cleaning
 
 
@@ -39,7 +39,7 @@ def evaluation_revisions(raw: DataFrame) -> DataFrame:
     changed = [F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in values]
     return found.select(
         "Evaluation_ID", "Deliveries", "Versions", score("a").alias("First_Score"), score("b").alias("Last_Score"),
-        F.bround(score("b").cast(EXACT_SUM_TYPE) - score("a").cast(EXACT_SUM_TYPE), 2).cast("double").alias("Score_Change"),
+        round_even(score("b") - score("a")).alias("Score_Change"),
         F.col("a.Status").alias("First_Status"), F.col("b.Status").alias("Last_Status"),
         F.array_compact(F.array(*changed)).alias("Changed_Columns"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from scorewise.config import DEFAULTS, QualityConfig
-from scorewise.functions.numeric import EXACT_SUM_TYPE, band, mean_of, pct_of, round_half_up
+from scorewise.functions.numeric import band, exact_parts, mean_of, merge_parts, parts_mean, pct_of, round_half_up
 from scorewise.operators.cleaning import (
     CLEAN_EVALUATIONS_CTE,
     qa_category,
@@ -201,14 +201,11 @@ def supervisor_report(valid: DataFrame, config: QualityConfig = DEFAULTS) -> Dat
     per (supervisor, agent) with exact partial sums, then per supervisor, so
     a supervisor holding a large share of rows is never one big distinct set.
     """
-    dec = EXACT_SUM_TYPE
     s = valid.where(F.col("Supervisor") != config.unknown_supervisor)
     per_agent = s.groupBy("Supervisor", "Agent").agg(
         _rows().alias("_rows"),
-        F.sum(F.col("Evaluation_Score").cast(dec)).alias("_score_sum"),
-        F.count("Evaluation_Score").alias("_score_n"),
-        F.sum(F.col("Customer_Satisfaction").cast(dec)).alias("_csat_sum"),
-        F.count("Customer_Satisfaction").alias("_csat_n"),
+        exact_parts("Evaluation_Score").alias("_score"),
+        exact_parts("Customer_Satisfaction").alias("_csat"),
         F.count_if(_is_pass()).alias("_pass"),
         F.count_if(_is_crit()).alias("_crit"),
         F.count_if(F.col("Evaluation_Score") < config.qa_score_target).alias("_below"),
@@ -216,8 +213,8 @@ def supervisor_report(valid: DataFrame, config: QualityConfig = DEFAULTS) -> Dat
     sup = per_agent.groupBy("Supervisor").agg(
         F.count(F.lit(1)).cast("long").alias("Agents_Under_Supervision"),
         F.sum("_rows").cast("long").alias("Total_Evaluations"),
-        F.try_divide(F.sum("_score_sum").cast("double"), F.sum("_score_n")).alias("_score"),
-        F.try_divide(F.sum("_csat_sum").cast("double"), F.sum("_csat_n")).alias("_csat"),
+        parts_mean(merge_parts("_score")).alias("_score"),
+        parts_mean(merge_parts("_csat")).alias("_csat"),
         F.sum("_pass").alias("_pass"),
         F.sum("_crit").alias("_crit"),
         F.sum("_below").cast("long").alias("Evals_Below_Target"),
@@ -308,7 +305,7 @@ def equal_count_tiles(df: DataFrame, value: str, k: int) -> DataFrame:
     return spread.groupBy(F.col("_t").alias("Tile")).agg(
         F.sum("_w").cast("long").alias("Rows"),
         F.min(value).alias("Min"),
-        F.try_divide(F.sum(F.col(value).cast(EXACT_SUM_TYPE) * F.col("_w")).cast("double"), F.sum("_w")).alias("Mean"),
+        parts_mean(exact_parts(value, "_w")).alias("Mean"),
         F.max(value).alias("Max"),
     )
 
@@ -358,10 +355,11 @@ def agent_improvement(valid: DataFrame, config: QualityConfig = DEFAULTS) -> Dat
     ).where(F.col("_rows") >= config.agent_month_min_evaluations)
     w = Window.partitionBy("Agent").orderBy("Period", "Team")
     g = g.withColumn("Prev_QA", F.lag("Avg_QA").over(w)).where(F.col("Prev_QA").isNotNull())
-    diff = F.col("Avg_QA") - F.col("Prev_QA")
+    # Both are rounded to two places; the difference of their doubles would miss a gap of exactly the band.
+    diff = R(F.col("Avg_QA") - F.col("Prev_QA"))
     band_ = config.agent_trend_band
     trend = F.when(diff > band_, F.lit("Improving")).when(diff < -band_, F.lit("Declining")).otherwise(F.lit("Stable"))
-    return g.select("Agent", "Team", "Period", "Avg_QA", "Prev_QA", R(diff).alias("MoM_Change"), trend.alias("Trend"))
+    return g.select("Agent", "Team", "Period", "Avg_QA", "Prev_QA", diff.alias("MoM_Change"), trend.alias("Trend"))
 
 
 def agent_biggest_movers(improvement: DataFrame, n: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from scorewise.config import DEFAULTS, QualityConfig
-from scorewise.functions.numeric import EXACT_SUM_TYPE, round_even
+from scorewise.functions.numeric import exact_parts, merge_parts, parts_mean, round_even
 from scorewise.operators import cleaning
 from scorewise.operators.cleaning import CLEAN_EVALUATIONS_CTE, sql_flag_pct, sql_mean, sql_round_even
 from scorewise.operators.measures import CORE_SIX, PANDAS, pick, summarize
@@ -45,12 +45,12 @@ def monthly_restatements(raw: DataFrame, config: QualityConfig = DEFAULTS) -> Da
     means = {"Avg_QA_Score": "Evaluation_Score", "Pass_Rate": "Pass_Flag", "Critical_Error_Rate": "Critical_Error_Flag",
              "Avg_CSAT": "Customer_Satisfaction", "Avg_Resolution_Time": "Resolution_Time_Min"}
     arrived = valid.groupBy("Year", "Month", F.last_day(F.to_date("_ingested_at")).alias("Known_At")).agg(
-        F.count(F.lit(1)).alias("New_Evaluations"), *(F.sum(F.col(c).cast(EXACT_SUM_TYPE)).alias(name) for name, c in means.items()))
+        F.count(F.lit(1)).alias("New_Evaluations"), *(exact_parts(c).alias(name) for name, c in means.items()))
     so_far = Window.partitionBy("Year", "Month").orderBy("Known_At").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = F.sum("New_Evaluations").over(so_far)  # valid rows have a value in every measured column
+    known = F.sum("New_Evaluations").over(so_far)
 
     def mean(name: str):
-        x = F.sum(name).over(so_far).cast("double") / known
+        x = parts_mean(merge_parts(name, so_far))
         return round_even(x * 100.0 if name.endswith("Rate") else x).alias(name)
 
     return arrived.select("Year", "Month", "Known_At", "New_Evaluations", known.alias("Known_Evaluations"), *map(mean, means))

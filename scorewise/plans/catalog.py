@@ -1,19 +1,27 @@
 """The published ``evaluations`` catalog table and the SQL analyses over it.
 
 The table is stored as Parquet partitioned by ``Year`` and ``Month``, so a
-filter on those columns prunes whole folders. The fifteen stored analyses
+filter on those columns prunes whole folders. Each load publishes a new version of it, and
+readers see the earlier one until the load is complete. The fifteen stored analyses
 read it with ``data_valid`` pushed into the scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise import schema
+from scorewise.config import DEFAULTS, QualityConfig
+from scorewise.functions.numeric import mean_of
 from scorewise.operators import cleaning, sql_analyses
+from scorewise.plans.incremental import source_key
+from scorewise.plans.versions import current_version, properties, publish_version, read_version, versions
 from scorewise.sources.store import dataset_path, output_counts, write_dataset
-from scorewise.sources.tables import read_evaluations_table
+from scorewise.sources.tables import read_evaluations_table, table_path
 
 TABLE = "evaluations"
 
@@ -24,38 +32,24 @@ ANALYSES = (
 )
 
 
-def _qualified(spark: SparkSession, table: str, database: str | None) -> str:
-    """Full catalog name, which no temporary view can hide."""
-    return f"spark_catalog.{database or spark.catalog.currentDatabase()}.{table}"
-
-
 def publish_evaluations(spark: SparkSession, clean: DataFrame, table: str = TABLE, database: str | None = None) -> DataFrame:
-    """Replace the catalog table with ``clean``; one row of stored counts.
+    """Replace the published table with ``clean``; one row of stored counts.
 
     Counts are read back from the stored table, and the tables of the
     target database are listed after the load as a check that it is there.
     """
-    name = _qualified(spark, table, database)
-    (
-        clean.select(*schema.CLEAN_COLUMNS)
-        .write.mode("overwrite")
-        .format("parquet")
-        .option("path", dataset_path(spark, f"published/{name}"))
-        .partitionBy("Year", "Month")
-        .saveAsTable(name)
-    )
+    version = publish_version(spark, clean.select(*schema.CLEAN_COLUMNS), table, ("Year", "Month"), database=database)
     listed = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
     if table not in listed:
-        raise RuntimeError(f"table {name} missing from the catalog after the load")
-    stored = spark.table(name)
-    return stored.agg(
+        raise RuntimeError(f"table {table} missing from the catalog after the load")
+    return read_version(spark, table, version, database).agg(
         F.count(F.lit(1)).cast("long").alias("Total_Rows"),
         F.count_if(F.col("data_valid")).cast("long").alias("Valid_Rows"),
     ).select(F.lit(table).alias("Table_Name"), "Total_Rows", "Valid_Rows")
 
 
 def read_published(spark: SparkSession, table: str = TABLE, database: str | None = None, valid_only: bool = True) -> DataFrame:
-    df = spark.table(_qualified(spark, table, database)).select(*schema.CLEAN_COLUMNS)
+    df = read_version(spark, table, database=database).select(*schema.CLEAN_COLUMNS)
     return df.where(F.col("data_valid")) if valid_only else df
 
 
@@ -70,9 +64,53 @@ def run_analysis_suite(spark: SparkSession, out_root: str, table: str = TABLE, d
     return output_counts(spark, written)
 
 
-def adhoc_sql(spark: SparkSession, statement: str) -> DataFrame:
-    """Run a caller's Spark SQL statement over the catalog (e.g. ``evaluations``)."""
-    return spark.sql(statement)
+def adhoc_sql(spark: SparkSession, statement: str, values: dict | None = None) -> DataFrame:
+    """Run a caller's query over the catalog (e.g. ``evaluations``).
+
+    ``values`` fill its named parameters (``:team``) and can't change the statement. Only
+    queries run: the statement is read as a subquery, where ``DROP`` or ``INSERT`` is a syntax error.
+    """
+    return spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)", args=values)
+
+
+def publish_by_month(spark: SparkSession, raw: DataFrame, table: str, config: QualityConfig = DEFAULTS) -> DataFrame:
+    """Publish one version for each month in which rows of ``raw`` arrived; list all versions.
+
+    ``raw`` must carry ``_ingested_at``. A version is the clean table over the rows that had
+    arrived by the end of its month. Months that are published already are skipped, unless more
+    of their rows have come since.
+    """
+    arrived = raw.groupBy(F.last_day("_ingested_at").alias("until")).agg(F.count(F.lit(1)).alias("n")).orderBy("until").collect()  # one row a month
+    done = max((int(properties(spark, f"{table}_v{v}")["raw_rows"]) for v in versions(spark, table)), default=0)
+    months = list(accumulate(arrived, lambda a, b: Row(until=b.until, n=a.n + b.n)))
+    if months and months[-1].n > done:
+        # The first delivery of an ID is final, so all versions share one deduplication.
+        firsts = cleaning.deduplicated(raw, ("_ingested_at",))
+        for m in months:
+            if m.n > done:
+                known = firsts.where(F.to_date("_ingested_at") <= F.lit(m.until)).drop("_ingested_at")
+                clean = cleaning.finish_clean(cleaning.impute_missing_values(known, config), config)
+                publish_version(spark, clean.select(*schema.CLEAN_COLUMNS), table, ("Year", "Month"), {"loaded_until": str(m.until), "raw_rows": str(m.n)})
+    return list_versions(spark, table)
+
+
+def list_versions(spark: SparkSession, table: str) -> DataFrame:
+    """One row per version published by ``publish_by_month``, read back from what is stored."""
+    current, found = current_version(spark, table), []
+    for v in versions(spark, table):
+        until = F.to_date(F.lit(properties(spark, f"{table}_v{v}")["loaded_until"]))
+        found.append(read_version(spark, table, v).agg(
+            F.count(F.lit(1)).alias("Total_Rows"), F.count_if("data_valid").alias("Valid_Rows"), mean_of(F.when(F.col("data_valid"), F.col("Evaluation_Score"))).alias("Avg_QA_Score"),
+        ).select(F.lit(v).alias("Version"), until.alias("Loaded_Until"), "Total_Rows", "Valid_Rows", "Avg_QA_Score", F.lit(v == current).alias("Is_Current")))
+    if not found:
+        return spark.createDataFrame([], "Version int, Loaded_Until date, Total_Rows bigint, Valid_Rows bigint, Avg_QA_Score double, Is_Current boolean")
+    return reduce(DataFrame.unionByName, found)
+
+
+def versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the evaluations of ``data_dir`` month by month, under a name of their own."""
+    name = f"{TABLE}_{source_key(spark, table_path(data_dir, 'qa_evaluations'))}"
+    return publish_by_month(spark, read_evaluations_table(spark, data_dir, keep_load_columns=True), name)
 
 
 def sql_database_load(spark: SparkSession, data_dir: str) -> DataFrame:

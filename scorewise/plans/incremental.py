@@ -35,14 +35,12 @@ from scorewise.sources.tables import file_system, path_exists
 
 def committed_runs(spark: SparkSession, store: str) -> list[int]:
     """Run numbers whose manifest was fully written (small metadata)."""
-    runs = []
     base = f"{store}/manifest"
     if not path_exists(spark, base):
-        return runs
-    for r in spark.read.parquet(base).select("run").distinct().collect():
-        if path_exists(spark, f"{base}/run={r.run}/_SUCCESS"):
-            runs.append(int(r.run))
-    return sorted(runs)
+        return []
+    fs, hpath = file_system(spark, base)
+    runs = [f.getPath().getName() for f in fs.listStatus(hpath)]  # a stop can leave folders without files
+    return sorted(int(r[4:]) for r in runs if r.startswith("run=") and path_exists(spark, f"{base}/{r}/_SUCCESS"))
 
 
 def _union_runs(spark: SparkSession, store: str, part: str, runs: list[int], schema_=None) -> DataFrame | None:

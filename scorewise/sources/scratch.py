@@ -11,9 +11,11 @@ import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scorewise.sources.tables import file_system
+from scorewise.sources.files import file_system, small_side
+
+
+__all__ = ["Scratch", "shared_root", "small_side"]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,14 +24,6 @@ def shared_root(spark: SparkSession) -> str:
     return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it is counted to hold at most ``max_rows`` narrow rows.
-
-    Beyond that it is returned as it is, and Spark joins it with a shuffle.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 class Scratch:
     """A folder for the tables of one job.
 

@@ -9,6 +9,8 @@ from pyspark.sql.window import Window
 from scorewise import schema
 from scorewise.config import BUSINESS_COLUMNS
 from scorewise.functions.text import null_tokens_to_null
+from scorewise.sources import csv_records
+from scorewise.sources.files import file_system, path_exists, small_side
 
 
 class MissingInputError(FileNotFoundError):
@@ -20,18 +22,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` and the path as its object."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that Spark would read it from."""
-    fs, hpath = file_system(spark, path)
-    return fs.exists(hpath)
-
-
 def require(spark: SparkSession, path: str, what: str) -> None:
     if not path_exists(spark, path):
         raise MissingInputError(f"{what} not found at {path}")
@@ -64,44 +54,32 @@ def read_raw_evaluations(spark: SparkSession, path: str, keep_load_columns: bool
     return df.select(*cols)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw evaluation rows from CSV export files with a header line.
+def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the CSV export files at ``path``, damaged ones included.
 
-    Delivery order is captured at the scan from the file name, the block
-    offset and the position in the split, so "first delivered" stays
-    meaningful after shuffles.
+    Each file starts with a header line. Returns the twelve business columns, ``_row_order``
+    (delivery order: by file name, then position), ``_source_file``, ``Record`` (position in the
+    file, from 1), ``Reject_Reason`` and ``Text`` (as delivered). A damaged record has a reason, and nulls in the business columns.
+    ``_source_file`` is the name of the file, or of a folder ``_source_file=...`` around it.
     """
     require(spark, path, "raw evaluation CSV")
-    df = (
-        spark.read.schema(schema.RAW_CSV)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("nanValue", "NaN")
-        .csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-    )
-    # One row per file split; ranking them is a window over splits, not rows.
-    splits = df.select("_file", "_block").distinct()
-    splits = splits.withColumn(
-        "_split_rank", F.row_number().over(Window.orderBy("_file", "_block")).cast("long")
-    )
-    # The low 33 bits of the monotonic id count rows within a scan partition,
-    # increasing in file order inside each split.
-    df = df.join(splits, ["_file", "_block"]).withColumn(
-        "_row_order",
-        F.col("_split_rank") * F.lit(1 << 33) + F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)),
-    )
-    df = map_missing_values(df)
-    return df.select(*BUSINESS_COLUMNS, "_row_order")
+    fs, hpath = file_system(spark, path)
+    if not fs.listFiles(hpath, True).hasNext():
+        raise MissingInputError(f"no CSV file in {path}")
+    records = csv_records.read_records(spark, path)
+    files = small_side(records.groupBy("file").agg(F.min("record").alias("_first")).withColumn("_rank", F.row_number().over(Window.orderBy("file")).cast("long")))
+    parsed = csv_records.parse_records(records.where("record > 0"), schema.RAW_CSV)
+    folder = F.regexp_extract("file", "_source_file=([^/]+)/[^/]+$", 1)
+    name = F.when(folder != "", folder).otherwise(F.regexp_extract("file", "[^/]+$", 0))
+    df = parsed.join(files, "file").select(
+        "row.*", ((F.col("_rank") * F.lit(1 << 40)) + F.col("record")).alias("_row_order"), F.url_decode(name).alias("_source_file"),
+        F.col("record").alias("Record"), F.col("reject_reason").alias("Reject_Reason"), F.col("text").alias("Text"))
+    return map_missing_values(df)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw evaluation rows of the intact records in the CSV export files at ``path``."""
+    return read_csv_exports(spark, path).where("Reject_Reason is null").select(*BUSINESS_COLUMNS, "_row_order")
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:

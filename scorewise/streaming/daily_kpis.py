@@ -17,54 +17,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.config import DEFAULTS, QualityConfig
-from scorewise.functions.numeric import EXACT_SUM_TYPE, round_even
+from scorewise.functions.numeric import PARTS_TYPE, exact_parts, merge_parts, parts_mean, round_even
 from scorewise.operators import cleaning
 from scorewise.plans.incremental import HIST_SCHEMA, _finish, _medians
 from scorewise.sources.tables import path_exists
 from scorewise.streaming.ingest import FIRST_DELIVERY_SCHEMA, landing_pattern, read_evaluation_stream, store_first_deliveries
 
 PARTIALS_SCHEMA = (
-    "Date date, ids bigint, s_sum decimal(30,6), s_n bigint, p_sum bigint, p_n bigint, k_sum bigint, k_n bigint, "
-    "c_sum decimal(30,6), c_n bigint, m_sum decimal(30,6), m_n bigint"
+    f"Date date, ids bigint, p_sum bigint, p_n bigint, k_sum bigint, k_n bigint, "
+    f"score {PARTS_TYPE}, csat {PARTS_TYPE}, minutes {PARTS_TYPE}"
 )
+PARTIALS = ("Date", "ids", "p_sum", "p_n", "k_sum", "k_n", "score", "csat", "minutes")
 
 
 def day_partials(valid: DataFrame) -> DataFrame:
     """Mergeable per-day sums and counts of the core measures."""
-    dec = EXACT_SUM_TYPE
-
-    def dsum(c: str) -> Column:
-        return F.sum(F.col(c).cast(dec)).cast("decimal(30,6)")
-
     return valid.groupBy("Date").agg(
         F.count("Evaluation_ID").alias("ids"),
-        dsum("Evaluation_Score").alias("s_sum"), F.count("Evaluation_Score").alias("s_n"),
         F.sum("Pass_Flag").cast("long").alias("p_sum"), F.count("Pass_Flag").alias("p_n"),
         F.sum("Critical_Error_Flag").cast("long").alias("k_sum"), F.count("Critical_Error_Flag").alias("k_n"),
-        dsum("Customer_Satisfaction").alias("c_sum"), F.count("Customer_Satisfaction").alias("c_n"),
-        dsum("Resolution_Time_Min").alias("m_sum"), F.count("Resolution_Time_Min").alias("m_n"),
-    )
-
-
-def day_partials_columns() -> list[str]:
-    return [f.split(" ")[0] for f in PARTIALS_SCHEMA.split(", ")]
+        exact_parts("Evaluation_Score").alias("score"), exact_parts("Customer_Satisfaction").alias("csat"),
+        exact_parts("Resolution_Time_Min").alias("minutes"),
+    ).select(*PARTIALS)
 
 
 def finish_days(partials: DataFrame) -> DataFrame:
     """Combine partial sums into the daily trend columns."""
-    def mean(s: str, n: str) -> Column:
-        return round_even(F.try_divide(F.sum(s).cast("double"), F.sum(n)))
+    def mean(parts: str) -> Column:
+        return round_even(parts_mean(merge_parts(parts)))
 
     def pct(s: str, n: str) -> Column:
         return round_even(F.try_divide(F.sum(s).cast("double"), F.sum(n)) * 100.0)
 
     return partials.groupBy("Date").agg(
         F.sum("ids").cast("long").alias("Evaluations"),
-        mean("s_sum", "s_n").alias("Avg_QA_Score"),
+        mean("score").alias("Avg_QA_Score"),
         pct("p_sum", "p_n").alias("Pass_Rate"),
         pct("k_sum", "k_n").alias("Critical_Error_Rate"),
-        mean("c_sum", "c_n").alias("Avg_CSAT"),
-        mean("m_sum", "m_n").alias("Avg_Resolution_Time"),
+        mean("csat").alias("Avg_CSAT"),
+        mean("minutes").alias("Avg_Resolution_Time"),
     )
 
 
@@ -91,8 +82,8 @@ class DailyKpiUpdater:
             f"{r}/pending/batch={batch_id}"
         )
 
-        fixed = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{r}/fixed").select(*day_partials_columns())
-        parts = day_partials(self._filled(spark)).select(*day_partials_columns()).unionByName(fixed)
+        fixed = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{r}/fixed").select(*PARTIALS)
+        parts = day_partials(self._filled(spark)).unionByName(fixed)
         finish_days(parts).write.mode("overwrite").parquet(f"{r}/daily/batch={batch_id}")
 
     def _filled(self, spark: SparkSession) -> DataFrame:
