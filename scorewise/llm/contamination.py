@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from scorewise.llm.columns import unused_name
 from scorewise.sources.scratch import Scratch, small_side
 
 WINDOW, GRAM = 13, 8
@@ -117,6 +118,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Every row is judged by its own text, whether its ``doc_id`` is null or repeats.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    bad = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).where("contaminated").select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(small_side(bad), "_row", "left_anti").select(*docs.columns)
+    row = unused_name(docs, "_row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    bad = contamination(rows.select(F.col(row).alias("doc_id"), "text"), benchmark).where("contaminated").select(F.col("doc_id").alias(row)).distinct()
+    return rows.join(small_side(bad), row, "left_anti").select(*docs.columns)

@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from scorewise.llm.columns import unused_name
 from scorewise.llm.components import connected_components
+from scorewise.llm.tokens import release_encoders
 from scorewise.sources.scratch import Scratch, small_side
 
 SHINGLE_WORDS, MIN_PERCENT = 5, 75
@@ -37,6 +39,8 @@ SIZE = BAND_ROWS * BANDS
 PIVOTS = 64
 #: Members of a group that one task compares at once.
 BLOCK = 2048
+#: Documents whose sets are built and handed on together.
+SLICE = 500
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -106,7 +110,8 @@ def _sets(docs: DataFrame, with_bands: bool) -> DataFrame:
     kind = "bands array<bigint>" if with_bands else "items binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        release_encoders()
+        for b in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows or 1, SLICE)):
             rows = []
             for text in b.column(1):
                 s = shingles(text.as_py())
@@ -196,15 +201,16 @@ def remove_near_duplicates(docs: DataFrame) -> DataFrame:
     row is judged by its own text, whether its ``doc_id`` is null or repeats. Rows without
     words all stay.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_shingles > 0")
-    found = found.groupBy(F.col("doc_id").alias("_row"), "component_id").agg(F.count(F.lit(1)).alias("n"))
-    ids = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("place")).distinct()
-    first = found.join(ids, "_row").groupBy("component_id").agg(F.min("place")["_row"].alias("first"))
-    marked = found.join(first, "component_id").select("_row", (F.col("_row") == F.col("first")).alias("stays"), "n").where("n > 1 or not stays")
+    row = unused_name(docs, "_row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).where("n_shingles > 0")
+    found = found.groupBy(F.col("doc_id").alias(row), "component_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = rows.select(F.col(row), F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col(row).alias("key")).alias("place")).distinct()
+    first = found.join(ids, row).groupBy("component_id").agg(F.min("place")["key"].alias("first"))
+    marked = found.join(first, "component_id").select(row, (F.col(row) == F.col("first")).alias("stays"), "n").where("n > 1 or not stays")
     marked = Scratch(docs.sparkSession).keep(marked, "marked")
-    left = rows.join(small_side(marked.select("_row")), "_row", "left_anti")
-    repeated = marked.where("stays").select("_row")
+    left = rows.join(small_side(marked.select(row)), row, "left_anti")
+    repeated = marked.where("stays").select(row)
     if not repeated.isEmpty():
-        left = left.unionByName(rows.join(small_side(repeated), "_row", "left_semi").dropDuplicates(["_row"]))
+        left = left.unionByName(rows.join(small_side(repeated), row, "left_semi").dropDuplicates([row]))
     return left.select(*docs.columns)

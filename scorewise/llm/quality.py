@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewise.llm.tokens import release_encoders
+
 FEATURES = (
     "log_bytes", "word_length", "upper_share", "digit_share", "mark_share", "space_share", "high_byte_share",
     "line_length", "distinct_words", "repeated_neighbours", "top_word_share", "repeated_lines", "marked_words", "lone_marks",
@@ -185,6 +187,7 @@ def keep_quality(docs: DataFrame, model: AdditiveModel, threshold: float) -> Dat
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         for b in batches:
             x = np.array([text_features(t.as_py()) for t in b.column(at)]).reshape(-1, len(FEATURES))
             yield b.filter(pa.array(model.score(x) >= threshold))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from scorewise.llm.columns import unused_name
 from scorewise.sources.scratch import Scratch, small_side
 
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "госпожа")
@@ -118,22 +119,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     repeat are treated alike. The column ``n_replaced`` counts the entities replaced; a
     column of that name in ``docs`` is replaced.
     """
+    entities, doc, drawn = (unused_name(docs, c) for c in ("_found", "_doc", "_again"))
     found = F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))
     with Scratch(docs.sparkSession) as scratch:
         units = docs.select("doc_id", F.explode(F.flatten(F.transform(found, _units))).alias("u")).select("doc_id", "u.*").distinct()
         units = scratch.save(units, "units")
         again = _redrawn(units.select("kind", "value").distinct(), key, scratch)
-        per_doc = units.join(again, ["kind", "value"]).groupBy(F.col("doc_id").alias("_doc")).agg(
-            F.map_from_entries(F.collect_set(F.struct(F.concat_ws("\0", "kind", "value"), "attempt"))).alias("_again"))
+        per_doc = units.join(again, ["kind", "value"]).groupBy(F.col("doc_id").alias(doc)).agg(
+            F.map_from_entries(F.collect_set(F.struct(F.concat_ws("\0", "kind", "value"), "attempt"))).alias(drawn))
         per_doc = small_side(scratch.keep(per_doc, "drawn_again"))
 
     def replaced(entity: Column) -> Column:
         new = F.transform(_units(entity), lambda u: surrogate(
-            u["kind"], u["value"], F.coalesce(F.try_element_at("_again", F.concat_ws("\0", u["kind"], u["value"])), F.lit(0)), key))
+            u["kind"], u["value"], F.coalesce(F.try_element_at(drawn, F.concat_ws("\0", u["kind"], u["value"])), F.lit(0)), key))
         return F.when(_kind(entity) == "name", F.concat_ws(" ", F.substring_index(entity, " ", 1), new)).otherwise(new[0])
 
-    text = F.zip_with(F.split("text", _ANY, -1), F.col("_found"), lambda between, e: F.concat(between, F.when(e.isNull(), "").otherwise(replaced(e))))
+    text = F.zip_with(F.split("text", _ANY, -1), F.col(entities), lambda between, e: F.concat(between, F.when(e.isNull(), "").otherwise(replaced(e))))
     columns = [c for c in docs.columns if c != "n_replaced"]
-    joined = docs.select(*columns).withColumn("_found", found).join(per_doc, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    return joined.select(*(F.when(F.size("_found") > 0, F.array_join(text, "")).otherwise(F.col("text")).alias("text") if c == "text" else c for c in columns),
-                         F.greatest(F.size("_found"), F.lit(0)).alias("n_replaced"))
+    joined = docs.select(*columns).withColumn(entities, found).join(per_doc, F.col("doc_id").eqNullSafe(F.col(doc)), "left")
+    return joined.select(*(F.when(F.size(entities) > 0, F.array_join(text, "")).otherwise(F.col("text")).alias("text") if c == "text" else c for c in columns),
+                         F.greatest(F.size(entities), F.lit(0)).alias("n_replaced"))

@@ -95,6 +95,11 @@ def encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
+def release_encoders() -> None:
+    """Give back what this worker's encoders remember; tasks without tokens call it before they fill memory of their own."""
+    _ENCODERS.clear()
+
+
 def encode_texts(texts: Iterable[str | None], path: str, end_id: int) -> Iterator[bytes]:
     """The ids of each text (none for null), followed by ``end_id``."""
     enc, end = encoder(path), np.uint32(end_id).astype("<u4").tobytes()
