@@ -56,30 +56,23 @@ def merge_parts(parts, over: WindowSpec | None = None) -> Column:
     return F.struct(*((s.over(over) if over is not None else s).alias(k) for k, s in sums)).cast(PARTS_TYPE)
 
 
-def parts_sum(parts) -> Column:
-    """The double nearest to a stored sum; null without values."""
-    p = _col(parts)
-    terms = [p["thousandths"].cast("decimal(20,0)") * F.lit("0.001").cast("decimal(4,3)"), p["fine"], p["large"], p["huge"]]
+def _beside_thousandths(p: Column) -> Column:
+    """What the rarer fields of a stored sum add up to."""
+    return sum(F.coalesce(p[k].cast("double"), F.lit(0.0)) for k in ("fine", "large", "huge", "beyond"))
 
-    def exactly(kind: str) -> Column:
-        first, *rest = [F.coalesce(t, F.lit(0)).try_cast(kind) for t in terms]
-        for t in rest:
-            first = first + t
-        return first.cast("double")
 
-    # Sums too large for the first type need fewer decimals than the second one has.
-    exact = F.coalesce(exactly("decimal(35,19)"), exactly("decimal(35,6)"), sum((F.coalesce(t.cast("double"), F.lit(0.0)) for t in terms), F.lit(0.0)))
-    plain = p["fine"].isNull() & p["large"].isNull() & p["huge"].isNull()
-    total = F.when(plain, terms[0].cast("double")).otherwise(exact)
-    return F.when(p["n"] > 0, F.when(p["beyond"].isNull(), total).otherwise(p["beyond"] + F.coalesce(total, F.lit(0.0))))
+def parts_sum(parts) -> Column:
+    """A stored sum as a double; null without values."""
+    p = _col(parts)
+    return F.when(p["n"] > 0, F.coalesce(p["thousandths"] / 1000.0, F.lit(0.0)) + _beside_thousandths(p))
 
 
 def parts_mean(parts) -> Column:
     """The mean of the values behind a stored sum; null when there are none."""
     p = _col(parts)
-    others = p["fine"].isNull() & p["large"].isNull() & p["huge"].isNull() & p["beyond"].isNull()
     # Whole numbers divide with a single rounding, so a mean of exactly 87.4 is 87.4.
-    return F.when(others, F.try_divide(p["thousandths"].cast("double"), p["n"] * 1000.0)).otherwise(F.try_divide(parts_sum(p), p["n"]))
+    whole = (_beside_thousandths(p) == 0) & p["thousandths"].isNotNull()
+    return F.when(whole, F.try_divide(p["thousandths"].cast("double"), p["n"] * 1000.0)).otherwise(F.try_divide(parts_sum(p), p["n"]))
 
 
 def exact_sum(c) -> Column:
@@ -105,8 +98,8 @@ def pct_of(hits: Column, rows: Column) -> Column:
 
 def _rounded(c, how, places: int) -> Column:
     x = _col(c)
-    # Doubles from 1e15 on have no decimals worth rounding; infinities and NaN stay as they are.
-    return F.when(F.abs(x) < 1e15, how(x.try_cast(ROUNDING_TYPE), places).cast("double")).otherwise(x.cast("double"))
+    # Values that no decimal holds have no places to round: huge ones, infinities and NaN.
+    return F.coalesce(how(x.try_cast(ROUNDING_TYPE), places).cast("double"), x.cast("double"))
 
 
 def round_even(c, places: int = 2) -> Column:
