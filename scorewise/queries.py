@@ -20,6 +20,7 @@ from scorewise.operators import (
     charts,
     cleaning,
     deliveries,
+    drivers,
     insights,
     kpis,
     performance,
@@ -481,3 +482,17 @@ def team_process_matrix(spark, data_dir):
 
 def roster_coverage(spark, data_dir):
     return breakdowns.roster_coverage(roster_enriched_agents(spark, data_dir))
+
+
+# ---------------------------------------------------------------- drivers and contradictions
+
+def verdict_contradictions(spark, data_dir):
+    return drivers.verdict_contradictions(_valid(spark, data_dir))
+
+
+def score_change_drivers(spark, data_dir):
+    return drivers.score_change_drivers(_valid(spark, data_dir))
+
+
+def csat_drivers(spark, data_dir):
+    return drivers.csat_drivers(_valid(spark, data_dir))
