@@ -16,6 +16,7 @@ from scorewise.operators import (
     agent_models,
     approx,
     bi,
+    assignments,
     breakdowns,
     charts,
     cleaning,
@@ -496,3 +497,7 @@ def score_change_drivers(spark, data_dir):
 
 def csat_drivers(spark, data_dir):
     return drivers.csat_drivers(_valid(spark, data_dir))
+
+
+def agent_assignment_history(spark, data_dir):
+    return assignments.agent_assignment_history(_valid(spark, data_dir))
