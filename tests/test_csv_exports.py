@@ -8,7 +8,6 @@ import random
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from scorewise.config import BUSINESS_COLUMNS
 from scorewise.plans import csv_intake
