@@ -10,7 +10,10 @@ no double equals it, and is rounded as one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+from fractions import Fraction
+
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -75,6 +78,13 @@ def parts_mean(parts) -> Column:
     return F.when(whole, F.try_divide(p["thousandths"].cast("double"), p["n"] * 1000.0)).otherwise(F.try_divide(parts_sum(p), p["n"]))
 
 
+def parts_fraction(parts: Row) -> Fraction | None:
+    """A stored sum that was read from Spark, as a fraction; null for infinities and NaN."""
+    if parts.beyond is not None and not math.isfinite(parts.beyond):
+        return None
+    return Fraction(parts.thousandths or 0, 1000) + sum(Fraction(x) for x in (parts.fine, parts.large, parts.huge, parts.beyond) if x is not None)
+
+
 def exact_sum(c) -> Column:
     """Sum of a numeric column, exact until it becomes a double."""
     return parts_sum(exact_parts(c))

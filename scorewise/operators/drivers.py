@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
 from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scorewise.functions.numeric import exact_parts, merge_parts, parts_mean, round_even
+from scorewise.functions.numeric import exact_parts, merge_parts, parts_fraction, parts_mean, round_even
 from scorewise.sources.store import materialize
 
 MEASURES = ("Evaluation_Score", "Errors", "Critical_Error_Flag", "Resolution_Time_Min")
@@ -64,12 +63,6 @@ def score_change_drivers(valid: DataFrame) -> DataFrame:
         round_even((s1 - s0) * (m0 + m1 - F.col("mean0") - F.col("mean1")) / 2, 6).alias("Mix_Effect"))
 
 
-def _exactly(parts: Row) -> Fraction:
-    """A stored sum as a fraction."""
-    rest = sum((Fraction(x) for x in (parts.fine, parts.large, parts.huge, parts.beyond) if x is not None), Fraction(0))
-    return Fraction(parts.thousandths or 0, 1000) + rest
-
-
 def csat_drivers(valid: DataFrame) -> DataFrame:
     """Least-squares effect of four measures on satisfaction, each with the others equal.
 
@@ -82,11 +75,13 @@ def csat_drivers(valid: DataFrame) -> DataFrame:
     rows = valid.where(reduce(lambda a, b: a & b, (c.isNotNull() for c in columns)))
     pairs = list(combinations_with_replacement(range(5), 2))
     sums = rows.agg(*(exact_parts(c).alias(f"s{i}") for i, c in enumerate(columns)), *(exact_parts(columns[i] * columns[j]).alias(f"p{i}{j}") for i, j in pairs)).first()
-    n, total = sums.s0.n, [_exactly(sums[f"s{i}"]) for i in range(5)]
+    exact = {k: parts_fraction(v) for k, v in sums.asDict().items()}
+    n = sums.s0.n if None not in exact.values() else 0  # an infinite value leaves no fit
+    total = [exact[f"s{i}"] for i in range(5)]
     spread = np.zeros((5, 5))
     if n > 5:
         for i, j in pairs:
-            spread[i, j] = spread[j, i] = float(_exactly(sums[f"p{i}{j}"]) - total[i] * total[j] / n)
+            spread[i, j] = spread[j, i] = float(exact[f"p{i}{j}"] - total[i] * total[j] / n)
     size = np.sqrt(np.maximum(np.diag(spread), 0))
     found = [(None,) * 4] * 4
     # A measure without spread, or one that follows from the others, leaves no unique fit.

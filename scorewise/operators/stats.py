@@ -1,19 +1,21 @@
 """Correlations between the quality measures.
 
-All pairs come from one aggregate (covariances and standard deviations),
-so the matrix costs one scan. A constant column gives a null r instead of
-a division error.
+All pairs come from one aggregate, so the matrix costs one scan. Spark adds up the measures
+and their products exactly, so r is the same to the last bit however rows are split.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
+from functools import reduce
+from itertools import combinations_with_replacement
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewise.config import DEFAULTS, QualityConfig
-from scorewise.functions.numeric import band, round_even, safe_corr
+from scorewise.functions.numeric import band, exact_parts, parts_fraction, round_even
 
 VARIABLES = ("Evaluation_Score", "Customer_Satisfaction", "Resolution_Time_Min", "Errors", "Critical_Error_Flag")
 
@@ -26,44 +28,41 @@ RELATIONSHIPS = (
 )
 
 
-def _pair(a: str, b: str) -> str:
-    i, j = sorted((VARIABLES.index(a), VARIABLES.index(b)))
-    return f"r__{i}_{j}"
+def correlations(valid: DataFrame) -> dict[tuple[str, str], float | None]:
+    """Pearson r of every pair of variables, over the rows that have them all.
 
-
-def pair_correlations(valid: DataFrame) -> DataFrame:
-    """One row: r for every pair of variables and a spread flag per variable."""
-    cols = {v: F.col(v).cast("double") for v in VARIABLES}
-    exprs: list[Column] = []
-    for a, b in combinations(VARIABLES, 2):
-        exprs.append(safe_corr(cols[a], cols[b]).alias(_pair(a, b)))
-    for i, v in enumerate(VARIABLES):
-        exprs.append((F.stddev_samp(cols[v]) > 0).alias(f"spread__{i}"))
-    return valid.agg(*exprs)
+    Null where a variable is constant or holds an infinite value, and for fewer than 2 rows.
+    """
+    x = {v: F.col(v).cast("double") for v in VARIABLES}
+    rows = valid.where(reduce(and_, (c.isNotNull() for c in x.values())))
+    pairs = list(combinations_with_replacement(range(len(VARIABLES)), 2))
+    columns = list(x.values())
+    sums = rows.agg(
+        *(exact_parts(c).alias(f"s{i}") for i, c in enumerate(columns)), *((F.min(c) < F.max(c)).alias(f"varies{i}") for i, c in enumerate(columns)),
+        *(exact_parts(columns[i] * columns[j]).alias(f"p{i}{j}") for i, j in pairs)).first()
+    total, n = [parts_fraction(sums[f"s{i}"]) for i in range(len(columns))], sums.s0.n
+    spread = {}
+    for i, j in pairs:
+        product = parts_fraction(sums[f"p{i}{j}"])
+        known = sums[f"varies{i}"] and sums[f"varies{j}"] and None not in (product, total[i], total[j])
+        spread[i, j] = float(product - total[i] * total[j] / n) if known else 0.0
+    found = {}
+    for i, j in pairs:
+        size = math.sqrt(max(spread[i, i], 0.0)) * math.sqrt(max(spread[j, j], 0.0))
+        r = (1.0 if i == j else max(-1.0, min(1.0, spread[i, j] / size))) if size > 0 else None
+        found[VARIABLES[i], VARIABLES[j]] = found[VARIABLES[j], VARIABLES[i]] = r
+    return found
 
 
 def correlation_matrix(valid: DataFrame) -> DataFrame:
-    p = pair_correlations(valid)
-    rows = []
-    for i, v in enumerate(VARIABLES):
-        fields = [F.lit(v).alias("Variable")]
-        for j, w in enumerate(VARIABLES):
-            if i == j:
-                val = F.when(F.coalesce(F.col(f"spread__{i}"), F.lit(False)), F.lit(1.0))
-            else:
-                val = F.col(_pair(v, w))
-            fields.append(val.cast("double").alias(w))
-        rows.append(F.struct(*fields))
-    return p.select(F.inline(F.array(*rows)))
+    r = correlations(valid)
+    rows = [(v, *(r[v, w] for w in VARIABLES)) for v in VARIABLES]
+    return valid.sparkSession.createDataFrame(rows, "Variable string, " + ", ".join(f"{v} double" for v in VARIABLES))
 
 
 def correlation_analysis(valid: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
-    p = pair_correlations(valid)
-    entries = [
-        F.struct(F.lit(label).alias("Relationship"), F.col(_pair(a, b)).alias("_r"))
-        for label, a, b in RELATIONSHIPS
-    ]
-    t = p.select(F.inline(F.array(*entries)))
+    found = correlations(valid)
+    t = valid.sparkSession.createDataFrame([(label, found[a, b]) for label, a, b in RELATIONSHIPS], "Relationship string, _r double")
     r = F.col("_r")
     strength = band(F.abs(r), config.correlation_bounds, "Negligible")
     direction = F.when(r > 0, F.lit("Positive")).when(r < 0, F.lit("Negative")).otherwise(F.lit("None"))

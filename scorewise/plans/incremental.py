@@ -6,6 +6,7 @@ is stored. The store is therefore append-only for every row whose values do
 not depend on other rows:
 
 ``firsts/run=N``       first deliveries of IDs new in run N (raw values)
+``ids/``               index of the IDs in ``firsts``, see ``known_ids``
 ``hist/run=N``         CSAT value counts of those rows per raw (Agent, Process)
 ``clean_fixed/run=N``  clean rows of those firsts that carry their own CSAT
 ``clean_filled/v=N``   clean rows of all firsts with a missing CSAT, refilled
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from scorewise import schema
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.operators import cleaning
+from scorewise.sources.known_ids import add_ids, without_known_ids
 from scorewise.sources.store import dataset_path
 from scorewise.sources.tables import file_system, path_exists
 
@@ -103,14 +105,13 @@ def load_files(spark: SparkSession, raw: DataFrame, store: str, names: list[str]
     """Load the rows of the export files ``names`` as one run."""
     runs = committed_runs(spark, store)
     run = (runs[-1] + 1) if runs else 0
-    new_rows = raw.where(F.col("_source_file").isin(names)).select(*cleaning.RAW_COLUMNS)
-    firsts = cleaning.dedup_evaluations(new_rows)
-    if runs:
-        stored_ids = _union_runs(spark, store, "firsts", runs, FIRSTS_SCHEMA).select("Evaluation_ID")
-        firsts = firsts.join(stored_ids, firsts["Evaluation_ID"].eqNullSafe(stored_ids["Evaluation_ID"]), "left_anti")
+    listed = F.broadcast(spark.createDataFrame([(n,) for n in names], "_source_file string"))  # one name per file
+    new_rows = raw.join(listed, "_source_file", "left_semi").select(*cleaning.RAW_COLUMNS)
+    firsts = without_known_ids(cleaning.dedup_evaluations(new_rows), new_rows, run, f"{store}/ids")
     firsts_path = f"{store}/firsts/run={run}"
     firsts.write.mode("overwrite").parquet(firsts_path)
     firsts = spark.read.schema(FIRSTS_SCHEMA).parquet(firsts_path)
+    add_ids(firsts, run, f"{store}/ids")
 
     hist = firsts.where(F.col("Customer_Satisfaction").isNotNull()).groupBy(
         "Agent", "Process", "Customer_Satisfaction"

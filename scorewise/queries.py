@@ -18,6 +18,7 @@ from scorewise.operators import (
     bi,
     assignments,
     breakdowns,
+    change_feed,
     charts,
     cleaning,
     deliveries,
@@ -501,3 +502,8 @@ def csat_drivers(spark, data_dir):
 
 def agent_assignment_history(spark, data_dir):
     return assignments.agent_assignment_history(_valid(spark, data_dir))
+
+
+def evaluation_change_feed(spark, data_dir, old: str = "2026-12-01 00:00:00", new: str = "2027-01-01 00:00:00"):
+    """What changed in the clean table from the moment ``old`` to ``new``."""
+    return change_feed.evaluation_change_feed(read_evaluations_table(spark, data_dir, keep_load_columns=True), old, new)

@@ -10,10 +10,10 @@ its own rows: none is lost and none counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorewise import schema
 from scorewise.operators.cleaning import RAW_COLUMNS, dedup_evaluations
+from scorewise.sources.known_ids import add_ids, without_known_ids
 from scorewise.sources.tables import map_missing_values, path_exists
 
 FIRST_DELIVERY_SCHEMA = (
@@ -43,15 +43,18 @@ def stored_deliveries(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def store_first_deliveries(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
-    """Store what a micro-batch delivers for the first time, and return it; all null IDs count as one."""
+    """Store what a micro-batch delivers for the first time, and return it; all null IDs count as one.
+
+    An index of the stored IDs lies beside ``sink``.
+    """
     spark = batch.sparkSession
     firsts = dedup_evaluations(batch)
-    if batch_id > 0:
-        earlier = stored_deliveries(spark, sink).where(F.col("batch") < batch_id).select(F.col("Evaluation_ID").alias("_known"))
-        firsts = firsts.join(earlier, F.col("Evaluation_ID").eqNullSafe(F.col("_known")), "left_anti")
+    index = f"{sink.rstrip('/')}-ids"
     path = f"{sink}/batch={batch_id}"
-    firsts.write.mode("overwrite").parquet(path)
-    return spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(path)
+    without_known_ids(firsts, batch, batch_id, index).write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(path)
+    add_ids(stored, batch_id, index)
+    return stored
 
 
 def run_ingest(
