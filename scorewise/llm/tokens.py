@@ -10,12 +10,14 @@ piece starts. A text with other runs of white space around a space is encoded as
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _ODD_SPACE = re.compile(r"\s | \s|^ | $")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -98,6 +100,8 @@ def encoder(path: str) -> WordEncoder:
 def release_encoders() -> None:
     """Give back what this worker's encoders remember; tasks without tokens call it before they fill memory of their own."""
     _ENCODERS.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 def encode_texts(texts: Iterable[str | None], path: str, end_id: int) -> Iterator[bytes]:
