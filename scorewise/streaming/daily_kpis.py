@@ -6,6 +6,8 @@ alone, so its contribution to its day is added once, as exact partial sums
 (decimal sums and counts). A row without CSAT takes a median over all rows
 delivered so far, so those rows (a small share) are kept aside and their
 contribution is recomputed in every batch from the summed value counts.
+Each batch adds its sums and value counts to the totals of the one before, so its cost
+depends on the number of days and agents, not of batches.
 Late rows land in the partial sums of their own Date, so old days are
 revised. Each batch writes only paths named by its batch id, so a replayed
 batch overwrites its own output and counts nothing twice.
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.functions.numeric import PARTS_TYPE, exact_parts, merge_parts, parts_mean, round_even
 from scorewise.operators import cleaning
-from scorewise.plans.incremental import HIST_SCHEMA, _finish, _medians
+from scorewise.plans.incremental import HIST_SCHEMA, _finish
 from scorewise.sources.tables import path_exists
 from scorewise.streaming.ingest import FIRST_DELIVERY_SCHEMA, landing_pattern, read_evaluation_stream, store_first_deliveries
 
@@ -41,6 +43,12 @@ def day_partials(valid: DataFrame) -> DataFrame:
     ).select(*PARTIALS)
 
 
+def merge_days(partials: DataFrame) -> DataFrame:
+    """One row per day out of several partial ones."""
+    counts = [F.sum(c).cast("long").alias(c) for c in ("ids", "p_sum", "p_n", "k_sum", "k_n")]
+    return partials.groupBy("Date").agg(*counts, *(merge_parts(c).alias(c) for c in ("score", "csat", "minutes"))).select(*PARTIALS)
+
+
 def finish_days(partials: DataFrame) -> DataFrame:
     """Combine partial sums into the daily trend columns."""
     def mean(parts: str) -> Column:
@@ -72,23 +80,26 @@ class DailyKpiUpdater:
         firsts = store_first_deliveries(batch, batch_id, f"{r}/firsts")
 
         own = firsts.where(F.col("Customer_Satisfaction").isNotNull())
-        own.groupBy("Agent", "Process", "Customer_Satisfaction").agg(F.count(F.lit(1)).alias("_n")).write.mode(
-            "overwrite"
-        ).parquet(f"{r}/hist/batch={batch_id}")
-        day_partials(cleaning.valid_evaluations(_finish(own, cfg))).write.mode("overwrite").parquet(
-            f"{r}/fixed/batch={batch_id}"
-        )
+        counts = cleaning.value_histogram(own, "Customer_Satisfaction", ("Agent", "Process"))
+        days = day_partials(cleaning.valid_evaluations(_finish(own, cfg)))
+        if batch_id > 0:
+            counts = counts.unionByName(spark.read.schema(HIST_SCHEMA).parquet(f"{r}/hist/batch={batch_id - 1}"))
+            counts = counts.groupBy("Agent", "Process", "Customer_Satisfaction").agg(F.sum("_n").alias("_n"))
+            days = merge_days(days.unionByName(spark.read.schema(PARTIALS_SCHEMA).parquet(f"{r}/fixed/batch={batch_id - 1}")))
+        counts.write.mode("overwrite").parquet(f"{r}/hist/batch={batch_id}")
+        days.write.mode("overwrite").parquet(f"{r}/fixed/batch={batch_id}")
         firsts.where(F.col("Customer_Satisfaction").isNull()).write.mode("overwrite").parquet(
             f"{r}/pending/batch={batch_id}"
         )
 
-        fixed = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{r}/fixed").select(*PARTIALS)
-        parts = day_partials(self._filled(spark)).unionByName(fixed)
+        fixed = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{r}/fixed/batch={batch_id}")
+        parts = day_partials(self._filled(spark, batch_id)).unionByName(fixed)
         finish_days(parts).write.mode("overwrite").parquet(f"{r}/daily/batch={batch_id}")
 
-    def _filled(self, spark: SparkSession) -> DataFrame:
+    def _filled(self, spark: SparkSession, batch_id: int) -> DataFrame:
         r = self.root
-        group, overall = _medians(spark.read.schema(HIST_SCHEMA).parquet(f"{r}/hist"), self.config)
+        counts = spark.read.schema(HIST_SCHEMA).parquet(f"{r}/hist/batch={batch_id}")
+        group, overall = cleaning.medians_from_csat_histogram(counts, self.config)
         pending = spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(f"{r}/pending")
         filled = cleaning.fill_csat(pending, group, overall).select(*cleaning.RAW_COLUMNS)
         return cleaning.valid_evaluations(_finish(filled, self.config))

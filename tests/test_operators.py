@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from scorewise import queries
 from scorewise.functions.text import normalize_label, strip_spaces, title_case
 from scorewise.operators import approx, bi, charts, kpis, roster, sql_analyses, stats
+from scorewise.sources.store import materialize
 
 from test_cleaning import RAW_DDL, row
 
@@ -71,6 +72,15 @@ def test_roster_match_rules(spark):
     assert len(got) == 3
 
 
+def test_correlations_do_not_depend_on_partitions(spark, sf001):
+    valid = materialize(queries.valid_evaluations(spark, sf001))
+    found = [stats.correlations(valid.repartition(n)) for n in (1, 7)]
+    assert found[0] == found[1] and None not in found[0].values()
+    endless = valid.withColumn("Resolution_Time_Min", F.lit(float("inf")) + F.col("Errors"))
+    r = stats.correlations(endless)
+    assert r["Errors", "Resolution_Time_Min"] is None and r["Errors", "Customer_Satisfaction"] == found[0]["Errors", "Customer_Satisfaction"]
+
+
 def test_correlation_matrix_matches_pandas(spark, sf001):
     valid = queries.valid_evaluations(spark, sf001)
     cols = list(stats.VARIABLES)
