@@ -9,12 +9,15 @@ stretch, not one per byte, to find what repeats:
 1. Equal stretches are settled at once: all but those of the smallest ``doc_id`` go.
 2. What remains of a mark with different stretches lies at the edges of shared passages.
    Only there the single strings are compared.
+
+Both steps compare strings of one mark only. They take the marks in SLICES parts, one after
+the other, so that only a part of the corpus' hashes is on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark.sql.window import Window
 from scorewise.sources.scratch import Scratch
 
 LENGTH, GRAM = 50, 24
+SLICES = 4
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = np.random.Generator(np.random.PCG64(50)).integers(0, 2**64, 256, np.uint64)
 
@@ -73,7 +77,8 @@ def _data(text: pa.Scalar) -> bytes:
     return text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
-def _stretch_rows(docs: DataFrame) -> DataFrame:
+def _stretch_rows(docs: DataFrame, part: int) -> DataFrame:
+    """Stretches of each text whose marks belong to one of the SLICES parts."""
     names = ["doc_id", "mark", "hash", "at", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,27 +86,36 @@ def _stretch_rows(docs: DataFrame) -> DataFrame:
             for first in range(0, whole.num_rows, 500):
                 b = whole.slice(first, 500)
                 found = [stretches(_data(t)) for t in b.column(1)]
-                ids = b.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
                 mark, hashed, at, n = (np.concatenate(c) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c.view(np.int64)) for c in (mark, hashed, at, n))], names)
+                mine = mark % np.uint64(SLICES) == part
+                ids = b.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])[mine]))
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c[mine].view(np.int64)) for c in (mark, hashed, at, n))], names)
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "doc_id bigint, mark bigint, hash bigint, at bigint, n bigint")
 
 
-def _edge_strings(texts: DataFrame) -> DataFrame:
-    """The single strings of the stretches in ``edges`` of each text."""
-    names = ["doc_id", "mark", "hash", "at"]
+def _edge_texts(texts: DataFrame) -> DataFrame:
+    """The bytes of each stretch in ``edges`` of each text."""
+    names = ["doc_id", "part", "mark", "at", "bytes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for doc, text, edges in zip(b.column(0), b.column(1), b.column(2)):
-                e = edges.values
+                data, e = _data(text), edges.values
                 mark, at, n = (e.field(k).to_numpy() for k in ("mark", "at", "n"))
-                each = np.repeat(at - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-                hashed = Hashes(_data(text)).of(each, each + LENGTH)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(each), doc.as_py())), pa.array(np.repeat(mark, n)), pa.array(hashed.view(np.int64)), pa.array(each)], names)
+                part = (mark.view(np.uint64) % np.uint64(SLICES)).astype(np.int32)
+                cut = pa.array([data[i:j] for i, j in zip(at.tolist(), (at + n + LENGTH - 1).tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc.as_py())), pa.array(part), pa.array(mark), pa.array(at), cut], names)
+
+    return texts.mapInArrow(run, "doc_id bigint, part int, mark bigint, at bigint, bytes binary")
 
-    return texts.mapInArrow(run, "doc_id bigint, mark bigint, hash bigint, at bigint")
+
+def _repeated_strings(edges: DataFrame) -> DataFrame:
+    """The single strings of ``edges`` that an earlier document holds, too."""
+    strings = edges.select("doc_id", "mark", "at", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("k"))
+    strings = strings.select("doc_id", "mark", F.xxhash64(F.substring("bytes", F.col("k") + 1, F.lit(LENGTH))).alias("hash"), (F.col("at") + F.col("k")).alias("at"))
+    earliest = F.min("doc_id").over(Window.partitionBy("mark", "hash"))
+    return strings.withColumn("earliest", earliest).where("doc_id > earliest").select("doc_id", "at", F.lit(1).cast("long").alias("n"))
 
 
 def _cut(texts: DataFrame) -> DataFrame:
@@ -138,17 +152,20 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     with Scratch(docs.sparkSession) as scratch:
         mark = Window.partitionBy("mark")
-        rows = _stretch_rows(docs).withColumns({"low": F.min("doc_id").over(mark), "high": F.max("doc_id").over(mark),
-                                                "one": F.min("hash").over(mark), "other": F.max("hash").over(mark)}).where("low < high")
         earliest = F.min("doc_id").over(Window.partitionBy("mark", "hash"))
-        shared = rows.withColumn("settled", F.col("doc_id") > earliest).where("settled or one <> other")
-        shared = scratch.save(shared.select("doc_id", "mark", "at", "n", "settled"), "stretches")
 
+        def shared_stretches(part: int) -> DataFrame:
+            rows = _stretch_rows(docs, part).withColumns({"low": F.min("doc_id").over(mark), "high": F.max("doc_id").over(mark),
+                                                          "one": F.min("hash").over(mark), "other": F.max("hash").over(mark)}).where("low < high")
+            found = rows.withColumn("settled", F.col("doc_id") > earliest).where("settled or one <> other")
+            return scratch.save(found.select("doc_id", "mark", "at", "n", "settled"), f"stretches-{part}")
+
+        shared = reduce(DataFrame.unionByName, [shared_stretches(k) for k in range(SLICES)])
         edges = shared.where("not settled").groupBy("doc_id").agg(F.collect_set(F.struct("mark", "at", "n")).alias("edges"))
-        strings = _edge_strings(docs.select("doc_id", "text").join(edges, "doc_id"))
-        single = strings.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("mark", "hash"))).where("doc_id > earliest")
-        single = scratch.save(single.select("doc_id", "at", F.lit(1).cast("long").alias("n")), "strings")
+        texts = scratch.save(_edge_texts(docs.select("doc_id", "text").join(edges, "doc_id")), "edges")
+        single = [scratch.save(_repeated_strings(texts.where(F.col("part") == k)), f"strings-{k}") for k in range(SLICES)]
+        scratch.drop("edges")
 
-        gone = shared.where("settled").select("doc_id", "at", "n").unionByName(single)
+        gone = reduce(DataFrame.unionByName, [shared.where("settled").select("doc_id", "at", "n"), *single])
         spans = gone.groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("spans"))
         return scratch.keep(_cut(docs.select("doc_id", "text").join(spans, "doc_id", "left")), "kept")

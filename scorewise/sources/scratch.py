@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewise.sources.files import file_system, small_side
 
 
-__all__ = ["Scratch", "shared_root", "small_side"]
+__all__ = ["Scratch", "released_shuffles", "shared_root", "small_side"]
+
+_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,6 +28,20 @@ def shared_root(spark: SparkSession) -> str:
     return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query run inside as soon as it ends.
+
+    Otherwise they stay on the executors' disks until the session happens to collect garbage.
+    """
+    before = spark.conf.get(_RELEASE, None)
+    spark.conf.set(_RELEASE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE) if before is None else spark.conf.set(_RELEASE, before)
+
+
 class Scratch:
     """A folder for the tables of one job.
 
@@ -47,7 +65,8 @@ class Scratch:
         fs.delete(hpath, True)
 
     def _write(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(path)
+        with released_shuffles(self.spark):
+            df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
