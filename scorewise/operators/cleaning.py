@@ -28,6 +28,7 @@ from scorewise.functions.dates import day_name, month_name, parse_iso_date
 from scorewise.functions.numeric import band
 from scorewise.functions.text import normalize_label
 from scorewise.operators.measures import side_by_side
+from scorewise.sources.files import spread
 from scorewise.sources.store import materialize
 
 RAW_COLUMNS = tuple(BUSINESS_COLUMNS) + ("_row_order",)
@@ -39,10 +40,12 @@ def dedup_evaluations(raw: DataFrame, extra: tuple = ()) -> DataFrame:
     All null IDs form one group. Rows are hash-partitioned by ID once and
     each partition is sorted by (ID, delivery order); nearly every ID is
     unique, so a map-side combine would save little, and a sort-based
-    window keeps wide rows out of aggregation buffers.
+    window keeps wide rows out of aggregation buffers. Rows are dealt out before the
+    window, which would otherwise sort each input split as well, and over as many
+    tasks as they call for. So the memory of a task doesn't grow with the table.
     """
     w = Window.partitionBy("Evaluation_ID").orderBy("_row_order")
-    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*RAW_COLUMNS, *extra)
+    return spread(raw, "Evaluation_ID").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*RAW_COLUMNS, *extra)
 
 
 def parse_evaluation_dates(df: DataFrame, date_col: str = "Date") -> DataFrame:
@@ -139,8 +142,11 @@ def impute_missing_values(df: DataFrame, config: QualityConfig = DEFAULTS) -> Da
     group, overall = csat_fill_values(df, config)
     has = df.where(F.col("Customer_Satisfaction").isNotNull())
     missing = df.where(F.col("Customer_Satisfaction").isNull())
-    out = has.unionByName(fill_csat(missing, group, overall).select(*cols))
-    return out.withColumn("Supervisor", F.coalesce("Supervisor", F.lit(config.unknown_supervisor)))
+    return name_unknown_supervisors(has.unionByName(fill_csat(missing, group, overall).select(*cols)), config)
+
+
+def name_unknown_supervisors(df: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
+    return df.withColumn("Supervisor", F.coalesce("Supervisor", F.lit(config.unknown_supervisor)))
 
 
 # ---------------------------------------------------------------- validity

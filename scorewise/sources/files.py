@@ -1,4 +1,4 @@
-"""Files as Spark sees them, and sides of a join that are small enough to send to every task."""
+"""Files as Spark sees them, and how many tasks or copies a table's size calls for."""
 
 from __future__ import annotations
 
@@ -24,3 +24,12 @@ def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     Beyond that it is returned as it is, and Spark joins it with a shuffle.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread(df: DataFrame, *keys: str, rows_each: int = 500_000) -> DataFrame:
+    """``df`` dealt by ``keys`` over the session's shuffle partitions, or more if these got over ``rows_each`` rows.
+
+    With a fixed number of partitions, the memory of a task would grow with the table.
+    """
+    tasks = -(-df.count() // rows_each)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df.repartition(*keys)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewise import schema
 from scorewise.operators import cleaning
+from scorewise.sources.files import spread
 from scorewise.sources.tables import read_evaluations_table
 
 from oracle import assert_same
@@ -31,6 +32,12 @@ def test_dedup_keeps_first_delivery(spark):
     assert [(r.Evaluation_ID, r._row_order, r.Evaluation_Score) for r in out] == [(1, 1, 90.0), (None, 4, 50.0)]
 
 
+def test_dedup_sorts_no_input_split(spark):
+    plan = cleaning.dedup_evaluations(spark.createDataFrame([row(1, 1)], RAW_DDL))._jdf.queryExecution().toString()
+    assert "Sort [" not in plan.split("Exchange hashpartitioning")[-1]
+    assert spread(spark.range(1000), "id", rows_each=10).rdd.getNumPartitions() == 100
+
+
 def test_dates_parse_strictly(spark):
     vals = ["2026-02-28", "2026-02-30", "2026-13-01", "02/03/2026", "2026-03-02 10:00", "not-a-date", "", None, "0000-00-00"]
     df = spark.createDataFrame([(v,) for v in vals], "Date string")
