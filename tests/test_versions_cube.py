@@ -44,6 +44,17 @@ def test_one_version_for_each_month_of_arrivals(spark, sf001):
     assert stored.exceptAll(clean).isEmpty() and clean.exceptAll(stored).isEmpty()
 
 
+def test_months_share_the_rows_that_no_longer_change(spark, sf001):
+    raw = read_evaluations_table(spark, sf001, keep_load_columns=True).where("_ingested_at < '2026-05-01'")
+    catalog.publish_by_month(spark, raw, "shared_months")
+    files = [set(spark.table(f"shared_months_v{v}").inputFiles()) for v in (1, 4)]
+    assert files[0] & files[1]
+    for v, until in ((1, "2026-02-01"), (3, "2026-04-01")):
+        clean = queries.cleaning.clean_evaluations(raw.where(F.col("_ingested_at") < until))
+        stored = spark.table(f"shared_months_v{v}")
+        assert stored.columns == clean.columns and stored.exceptAll(clean).isEmpty() and clean.exceptAll(stored).isEmpty()
+
+
 def test_adhoc_statements_only_read(spark):
     spark.range(4).createOrReplaceTempView("four")
     assert catalog.adhoc_sql(spark, "SELECT id FROM four WHERE id > :least ORDER BY id; ", {"least": 1}).collect() == [(2,), (3,)]
