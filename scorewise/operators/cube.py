@@ -8,12 +8,11 @@ cells merge per agent first, then the agents are counted.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewise.functions.numeric import exact_parts, merge_parts, parts_mean
+from scorewise.sources.files import spread
 
 #: Means of the BI model: measure, column and name of the stored sum.
 MEANS = (
@@ -40,6 +39,11 @@ def _merged() -> list[Column]:
             F.max("minutes_max").alias("minutes_max"), F.min("minutes_min").alias("minutes_min")]
 
 
+def merge_cells(cells: DataFrame, by: list) -> DataFrame:
+    """Coarser cells from finer ones: one per combination of ``by`` (names or columns)."""
+    return cells.groupBy(*by).agg(*_merged())
+
+
 def _measures(cells: DataFrame) -> dict[str, Column]:
     """The measures of merged cells that also hold ``agents``."""
     share = lambda hits: F.coalesce(F.try_divide(F.col(hits).cast("double"), F.col("rows")), F.lit(0.0))
@@ -53,7 +57,7 @@ def _measures(cells: DataFrame) -> dict[str, Column]:
 
 def cell_measures(cells: DataFrame, by: list[str]) -> DataFrame:
     """BI measures per combination of ``by``; the cells must hold those columns and ``Agent``."""
-    per_agent = cells.groupBy(*dict.fromkeys([*by, "Agent"])).agg(*_merged())
+    per_agent = merge_cells(cells, list(dict.fromkeys([*by, "Agent"])))
     g = per_agent.groupBy(*by).agg(F.count("Agent").alias("agents"), *_merged())
     return g.select(*by, *(c.alias(k) for k, c in _measures(g).items()))
 
@@ -64,10 +68,14 @@ def cube_levels(cells: DataFrame) -> DataFrame:
     ``Level`` names the columns of the set; the others are null. ``cells`` must hold ``Year`` and ``Month``.
     """
     period = F.format_string("%04d-%02d", "Year", "Month")
-    base = cells.withColumn("Period", F.when(F.col("Year").isNotNull(), period)).groupBy(*LEVEL_KEYS, "Agent").agg(*_merged())
-    sets = [list(s) for n in range(len(LEVEL_KEYS) + 1) for s in combinations(LEVEL_KEYS, n)]
-    level = F.concat_ws("+", *(F.when(F.grouping(k) == 0, F.lit(k)) for k in LEVEL_KEYS))
-    per_agent = base.groupingSets([[*s, "Agent"] for s in sets], *LEVEL_KEYS, "Agent").agg(level.alias("Level"), *_merged())
+    # All cells of an agent meet in one task. There they merge for each set, so only totals without agents move on.
+    cells = spread(cells.withColumn("Period", F.when(F.col("Year").isNotNull(), period)), "Agent", rows_each=50_000)
+    base = merge_cells(cells, [*LEVEL_KEYS, "Agent"])
+    inside = {k: F.col("_set").bitwiseAND(1 << i) != 0 for i, k in enumerate(LEVEL_KEYS)}
+    level = F.concat_ws("+", *(F.when(c, F.lit(k)) for k, c in inside.items()))
+    each = base.withColumn("_set", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(LEVEL_KEYS) - 1))))
+    each = each.withColumns({"Level": level, **{k: F.when(c, F.col(k)) for k, c in inside.items()}})
+    per_agent = merge_cells(each, ["Level", *LEVEL_KEYS, "Agent"])
     g = per_agent.groupBy("Level", *LEVEL_KEYS).agg(F.count("Agent").alias("agents"), *_merged())
     m = _measures(g)
     order = ("Total_Evaluations", "Agents_Evaluated", "Avg_QA_Score", "Pass_Rate", "Critical_Errors", "Critical_Error_Rate", "Total_Errors",

@@ -18,6 +18,7 @@ from scorewise.config import DEFAULTS, QualityConfig
 from scorewise.operators import bi, cleaning, cube
 from scorewise.plans.incremental import source_key
 from scorewise.plans.versions import publish_version, read_version
+from scorewise.sources.files import spread
 from scorewise.sources.tables import read_evaluations_table, table_path
 
 CUBE = "evaluation_cube"
@@ -25,8 +26,10 @@ CUBE = "evaluation_cube"
 
 def store_cube(spark: SparkSession, clean: DataFrame, name: str = CUBE) -> int:
     """Build the cube of ``clean`` and put it in place of the earlier one; returns its version."""
+    # Most daily cells hold one evaluation and many sums, so the evaluations are dealt out before they become cells.
+    clean = spread(clean, "Agent", "Year", "Month", rows_each=100_000)
     days = cube.measure_cells(clean, ["Year", "Month", "Date", *cube.CELL_KEYS])
-    months = cube.measure_cells(clean, ["Year", "Month", F.lit(None).cast("date").alias("Date"), *cube.CELL_KEYS])
+    months = cube.merge_cells(days, ["Year", "Month", F.lit(None).cast("date").alias("Date"), *cube.CELL_KEYS])
     cells = months.withColumn("Grain", F.lit("month")).unionByName(days.withColumn("Grain", F.lit("day")))
     return publish_version(spark, cells, name, ("Grain", "Year", "Month"))
 

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from scorewise import queries
-from scorewise.operators import bi
+from scorewise import queries, schema
+from scorewise.operators import bi, cube
 from scorewise.plans import catalog, cube_store, incremental, versions
 from scorewise.sources.tables import read_evaluations_table, table_path
 
@@ -64,6 +64,13 @@ def test_adhoc_statements_only_read(spark):
             catalog.adhoc_sql(spark, statement)
 
 
+def test_levels_merge_where_their_agents_are(spark):
+    evaluations = spark.createDataFrame([], schema.CLEAN_EVALUATIONS)
+    cells = cube.measure_cells(evaluations, ["Year", "Month", *cube.CELL_KEYS]).localCheckpoint()
+    plan = cube.cube_levels(cells)._jdf.queryExecution().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_cube_answers_equal_those_from_evaluations(spark, sf001):
     clean = queries.clean_evaluations(spark, sf001)
     clean = clean.unionByName(clean.limit(1).withColumn("Resolution_Time_Min", F.lit(1e15)).withColumn("Evaluation_Score", F.lit(84.9999999)))
