@@ -70,6 +70,9 @@ _CSV_OPTIONS = {
 }
 
 
+#: A CSV file whose fields may hold line breaks is read by one task, so no file may grow with the table.
+_ROWS_A_CSV_FILE = 500_000
+
 #: What the reader makes of an empty text (``""``); a null has no quotes.
 _EMPTY_TEXT = "\x01empty\x01"
 
@@ -82,7 +85,7 @@ def write_clean_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """
     out = df.select(*schema.CLEAN_COLUMNS)
     if fmt == "csv":
-        out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+        out.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_A_CSV_FILE).csv(path)
     else:
         write_dataset(out, path)
 

@@ -44,14 +44,16 @@ def test_ranks_within_groups_and_extremes(spark, sf001):
     assert max(overall[a] for a in taken["Bottom"]) <= min(m for a, m in overall.items() if a not in taken["Bottom"])
 
 
-def test_csv_form_keeps_texts(spark):
+def test_csv_form_keeps_texts(spark, monkeypatch):
     # Made-up labels with everything that CSV finds hard.
     texts = ["a,b", 'say "x"', "line\nbreak", "cr\r\nlf", "back\\slash", "", " padded ", None, "\\", "é"]
     values = {"string": lambda k: texts[k % len(texts)], "double": lambda k: k / 10, "date": lambda k: dt.date(2026, 1, 1 + k), "boolean": lambda k: k % 2 == 0}
     rows = [tuple(values.get(f.dataType.typeName(), lambda k: k)(k) for f in schema.CLEAN_EVALUATIONS.fields) for k in range(len(texts))]
     df = spark.createDataFrame(rows, schema.CLEAN_EVALUATIONS)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "clean")
-    store.write_clean_table(df, path, "csv")
+    monkeypatch.setattr(store, "_ROWS_A_CSV_FILE", 3)
+    store.write_clean_table(df.coalesce(1), path, "csv")
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4  # 10 rows
     order = lambda d: sorted(map(tuple, d.collect()), key=repr)
     assert order(store.reload_clean_table(spark, path, fmt="csv")) == order(df.select(*schema.CLEAN_COLUMNS))
 
