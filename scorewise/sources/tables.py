@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from scorewise import schema
 from scorewise.config import BUSINESS_COLUMNS
 from scorewise.functions.text import null_tokens_to_null
 from scorewise.sources import csv_records
-from scorewise.sources.files import file_system, path_exists, small_side
+from scorewise.sources.files import file_system, path_exists
 
 
 class MissingInputError(FileNotFoundError):
@@ -67,12 +66,11 @@ def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
     if not fs.listFiles(hpath, True).hasNext():
         raise MissingInputError(f"no CSV file in {path}")
     records = csv_records.read_records(spark, path)
-    files = small_side(records.groupBy("file").agg(F.min("record").alias("_first")).withColumn("_rank", F.row_number().over(Window.orderBy("file")).cast("long")))
     parsed = csv_records.parse_records(records.where("record > 0"), schema.RAW_CSV)
     folder = F.regexp_extract("file", "_source_file=([^/]+)/[^/]+$", 1)
     name = F.when(folder != "", folder).otherwise(F.regexp_extract("file", "[^/]+$", 0))
-    df = parsed.join(files, "file").select(
-        "row.*", ((F.col("_rank") * F.lit(1 << 40)) + F.col("record")).alias("_row_order"), F.url_decode(name).alias("_source_file"),
+    df = parsed.select(
+        "row.*", ((F.col("nth_file") * F.lit(1 << 40)) + F.col("record")).alias("_row_order"), F.url_decode(name).alias("_source_file"),
         F.col("record").alias("Record"), F.col("reject_reason").alias("Reject_Reason"), F.col("text").alias("Text"))
     return map_missing_values(df)
 

@@ -62,3 +62,10 @@ def test_no_file_is_a_clear_error(spark):
         csv_intake.load_csv_exports(spark, tempfile.mkdtemp() + "/none", tempfile.mkdtemp())
     with pytest.raises(MissingInputError):
         csv_intake.load_csv_exports(spark, tempfile.mkdtemp(), tempfile.mkdtemp())
+
+
+def test_lines_are_put_together_where_they_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _write(folder, "a.csv", _rows(random.Random(5), 30))
+    plan = read_csv_exports(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
