@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scorewise.functions.numeric import exact_parts, merge_parts, parts_fraction, parts_mean, round_even
+from scorewise.functions.numeric import exact_parts, merge_parts, parts_mean, round_even
+from scorewise.operators.stats import exact_moments
 from scorewise.sources.store import materialize
 
 MEASURES = ("Evaluation_Score", "Errors", "Critical_Error_Flag", "Resolution_Time_Min")
@@ -73,15 +73,13 @@ def csat_drivers(valid: DataFrame) -> DataFrame:
     names = (*MEASURES, "Customer_Satisfaction")
     columns = [F.col(c).cast("double") for c in names]
     rows = valid.where(reduce(lambda a, b: a & b, (c.isNotNull() for c in columns)))
-    pairs = list(combinations_with_replacement(range(5), 2))
-    sums = rows.agg(*(exact_parts(c).alias(f"s{i}") for i, c in enumerate(columns)), *(exact_parts(columns[i] * columns[j]).alias(f"p{i}{j}") for i, j in pairs)).first()
-    exact = {k: parts_fraction(v) for k, v in sums.asDict().items()}
-    n = sums.s0.n if None not in exact.values() else 0  # an infinite value leaves no fit
-    total = [exact[f"s{i}"] for i in range(5)]
+    n, total, products, _ = exact_moments(rows, columns)
+    if None in (*total, *products.values()):  # an infinite value leaves no fit
+        n = 0
     spread = np.zeros((5, 5))
     if n > 5:
-        for i, j in pairs:
-            spread[i, j] = spread[j, i] = float(exact[f"p{i}{j}"] - total[i] * total[j] / n)
+        for (i, j), product in products.items():
+            spread[i, j] = spread[j, i] = float(product - total[i] * total[j] / n)
     size = np.sqrt(np.maximum(np.diag(spread), 0))
     found = [(None,) * 4] * 4
     # A measure without spread, or one that follows from the others, leaves no unique fit.

@@ -117,22 +117,34 @@ def executive_facts(
     )
 
 
-def executive_facts_of(valid: DataFrame) -> DataFrame:
-    """The facts row computed from one valid subset."""
-    from scorewise.operators import kpis, performance, stats, trends
+def facts_of_tables(summary: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The facts row from the KPIs and the report tables of one valid subset, by their names."""
+    from scorewise.operators import performance
 
-    summary = kpis.kpi_summary(valid)
     return executive_facts(
         summary,
-        performance.team_performance(valid),
-        performance.riskiest_process(performance.process_performance(valid)),
-        performance.agent_eligibility(performance.agent_performance(valid)),
-        first_last_month(trends.monthly_trend(valid)),
-        stats.correlation_analysis(valid),
+        tables["team_performance"],
+        performance.riskiest_process(tables["process_performance"]),
+        performance.agent_eligibility(tables["agent_performance"]),
+        first_last_month(tables["monthly_trend"]),
+        tables["correlation_analysis"],
         quality_risks(summary),
     )
 
 
+def executive_facts_of(valid: DataFrame) -> DataFrame:
+    """The facts row computed from one valid subset."""
+    from scorewise.operators import kpis, performance, stats, trends
+
+    return facts_of_tables(kpis.kpi_summary(valid), {
+        "team_performance": performance.team_performance(valid),
+        "process_performance": performance.process_performance(valid),
+        "agent_performance": performance.agent_performance(valid),
+        "monthly_trend": trends.monthly_trend(valid),
+        "correlation_analysis": stats.correlation_analysis(valid),
+    })
+
+
 # ---------------------------------------------------------------- SQL statements of the same results, for tests
 
 def _first_last_sql() -> str:

@@ -30,30 +30,25 @@ def _category_checks(config: QualityConfig):
 
 
 def raw_profile(raw: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
-    """One row holding every single-pass check of the raw table."""
-    exprs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    for c in BUSINESS_COLUMNS:
-        exprs.append(F.count_if(F.col(c).isNull()).alias(f"missing__{c}"))
+    """One row holding every single-pass check of the raw table.
+
+    Rows are counted per spelling of the two category columns first. Collecting the spellings keeps
+    an aggregate from being compiled, so that part runs over these few counts.
+    """
+    d = parse_iso_date("Date")
+    counts = {"rows": F.count(F.lit(1)), **{f"missing__{c}": F.count_if(F.col(c).isNull()) for c in BUSINESS_COLUMNS}}
+    lowest, highest = {"date_min": F.min(d)}, {"date_max": F.max(d)}
     for c, bad in RANGE_CHECKS:
-        col = F.col(c)
-        exprs += [
-            F.count_if(F.coalesce(bad(col), F.lit(False))).alias(f"invalid__{c}"),
-            F.min(col).cast("double").alias(f"min__{c}"),
-            F.max(col).cast("double").alias(f"max__{c}"),
-        ]
+        counts[f"invalid__{c}"] = F.count_if(F.coalesce(bad(F.col(c)), F.lit(False)))
+        lowest[f"min__{c}"], highest[f"max__{c}"] = F.min(c).cast("double"), F.max(c).cast("double")
     for c, allowed in _category_checks(config):
-        col = F.col(c)
-        exprs += [
-            F.count_if(~F.coalesce(col.isin(*allowed), F.lit(False))).alias(f"invalid__{c}"),
-            F.sort_array(F.collect_set(col)).alias(f"values__{c}"),
-        ]
-    d = parse_iso_date("Date")
-    exprs += [
-        F.count_if(d.isNull()).alias("invalid__Date"),
-        F.min(d).alias("date_min"),
-        F.max(d).alias("date_max"),
-    ]
-    return raw.agg(*exprs)
+        counts[f"invalid__{c}"] = F.count_if(~F.coalesce(F.col(c).isin(*allowed), F.lit(False)))
+    counts["invalid__Date"] = F.count_if(d.isNull())
+    categories = [c for c, _ in _category_checks(config)]
+    found = raw.groupBy(*categories).agg(*(v.alias(k) for k, v in (counts | lowest | highest).items()))
+    return found.agg(
+        *(F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in counts), *(F.min(k).alias(k) for k in lowest), *(F.max(k).alias(k) for k in highest),
+        *(F.sort_array(F.collect_set(c)).alias(f"values__{c}") for c in categories))
 
 
 def duplicate_profile(raw: DataFrame) -> DataFrame:

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewise.operators import cleaning, insights, kpis, performance, quality, stats, trends
-from scorewise.sources.store import dataset_path, output_counts, reload_clean_table, write_clean_table, write_dataset
+from scorewise.sources.store import dataset_path, materialize, output_counts, reload_clean_table, write_clean_table, write_dataset
 from scorewise.sources.tables import read_evaluations_table, read_kpi_targets
 
 
-def report_tables(valid: DataFrame, targets: DataFrame) -> dict[str, DataFrame]:
-    """The eight analysis tables and the executive facts of one valid subset."""
-    summary = kpis.kpi_summary(valid)
+def report_tables(valid: DataFrame, summary: DataFrame, targets: DataFrame) -> dict[str, DataFrame]:
+    """The seven analysis tables of one valid subset, whose KPIs are ``summary``."""
     return {
         "kpi_table": kpis.kpi_table(summary, targets),
         "category_distribution": kpis.category_distribution(valid),
@@ -25,7 +24,6 @@ def report_tables(valid: DataFrame, targets: DataFrame) -> dict[str, DataFrame]:
         "agent_performance": performance.agent_performance(valid),
         "monthly_trend": trends.monthly_trend(valid),
         "correlation_analysis": stats.correlation_analysis(valid),
-        "executive_facts": insights.executive_facts_of(valid),
     }
 
 
@@ -51,10 +49,18 @@ def run_quality_report(
     written.append(("clean_evaluations", clean_path))
 
     valid = reload_clean_table(spark, clean_path, valid_only=True)
-    for name, df in report_tables(valid, targets).items():
+    summary = materialize(kpis.kpi_summary(valid))
+    stored = {}
+    for name, df in report_tables(valid, summary, targets).items():
         path = f"{root}/{name}"
         write_dataset(df, path)
+        stored[name] = spark.read.schema(df.schema).parquet(path)
         written.append((name, path))
+
+    # The facts come from the stored tables, so the evaluations aren't read again for them.
+    path = f"{root}/executive_facts"
+    write_dataset(insights.facts_of_tables(summary, stored), path)
+    written.append(("executive_facts", path))
     return output_counts(spark, written)
 
 

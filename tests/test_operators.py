@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -81,6 +82,27 @@ def test_correlations_do_not_depend_on_partitions(spark, sf001):
     assert r["Errors", "Resolution_Time_Min"] is None and r["Errors", "Customer_Satisfaction"] == found[0]["Errors", "Customer_Satisfaction"]
 
 
+def test_moments_equal_fractions_in_compiled_aggregates(spark, monkeypatch):
+    values = [(-0.5, 9999.999, 3.0), (1 / 3, 2.25, 3.0), (1e20, 7.1, 3.0), (75.1, -12345.5, 3.0)]
+    df, aggregates = spark.createDataFrame(values, "a double, b double, c double").repartition(3), []
+    agg = type(df).agg
+    monkeypatch.setattr(type(df), "agg", lambda self, *columns: aggregates.append(agg(self, *columns)) or aggregates[-1])
+    n, total, products, varies = stats.exact_moments(df, [F.col(c) for c in "abc"])
+    exact = [[Fraction(repr(v)) for v in row] for row in values]
+    assert n == 4 and varies == [True, True, False]
+    assert all(math.isclose(total[i], sum(r[i] for r in exact), rel_tol=1e-15) for i in range(3))
+    assert all(math.isclose(p, sum(r[i] * r[j] for r in exact), rel_tol=1e-15) for (i, j), p in products.items())
+    # Spark interprets an aggregate with more than a hundred fields row by row, many times slower.
+    aggregates.clear()
+    stats.exact_moments(df.where("a = -0.5"), [F.col("a") + k for k in range(5)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan isn't final before it runs
+    try:
+        plans = [a._jdf.queryExecution().executedPlan().toString() for a in aggregates]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(plans) == 1 and plans[0].count("HashAggregate") == plans[0].count(") HashAggregate") == 2
+
+
 def test_correlation_matrix_matches_pandas(spark, sf001):
     valid = queries.valid_evaluations(spark, sf001)
     cols = list(stats.VARIABLES)
