@@ -87,31 +87,36 @@ def medians_from_histogram(hist: DataFrame, value: str, keys: tuple = (), count_
     return agg.select(*keys, "_count", ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("_median"))
 
 
+def group_csat_medians(hist: DataFrame, config: QualityConfig = DEFAULTS) -> DataFrame:
+    """Median CSAT per (Agent, Process), for groups with enough values, from counts per group and value."""
+    keyed = hist.where(F.col("Agent").isNotNull() & F.col("Process").isNotNull())
+    medians = medians_from_histogram(keyed, "Customer_Satisfaction", ("Agent", "Process"))
+    return medians.where(F.col("_count") >= config.imputation_min_values).select("Agent", "Process", F.col("_median").alias("_group_median"))
+
+
+def overall_csat_median(hist: DataFrame) -> DataFrame:
+    """Median CSAT of all rows, from counts per value."""
+    return medians_from_histogram(hist, "Customer_Satisfaction").select(F.col("_median").alias("_global_median"))
+
+
 def medians_from_csat_histogram(hist: DataFrame, config: QualityConfig = DEFAULTS):
     """Group medians per (Agent, Process) and the global median from one histogram.
 
     ``hist`` counts CSAT values per raw (Agent, Process), null keys included;
-    the global histogram is its sum over keys, so one pass over the rows
-    serves both.
+    the global histogram is its sum over keys, so a stored histogram serves both.
     """
-    v = "Customer_Satisfaction"
-    keyed = hist.where(F.col("Agent").isNotNull() & F.col("Process").isNotNull())
-    group = medians_from_histogram(keyed, v, ("Agent", "Process")).where(
-        F.col("_count") >= config.imputation_min_values
-    ).select("Agent", "Process", F.col("_median").alias("_group_median"))
-    overall = medians_from_histogram(hist.groupBy(v).agg(F.sum("_n").alias("_n")), v).select(
-        F.col("_median").alias("_global_median")
-    )
-    return group, overall
+    return group_csat_medians(hist, config), overall_csat_median(hist.groupBy("Customer_Satisfaction").agg(F.sum("_n").alias("_n")))
 
 
 def csat_fill_values(df: DataFrame, config: QualityConfig = DEFAULTS):
     """Group medians of CSAT per raw (Agent, Process) and the global median.
 
-    One histogram (one row per group and distinct value) feeds both medians.
+    The global median is read before the rows are filled, in a job of its own. So it has
+    its own counts, one per distinct value: counts per group grow with the table, and
+    reports that don't use the CSAT need none of them.
     """
-    hist = value_histogram(df, "Customer_Satisfaction", ("Agent", "Process"))
-    return medians_from_csat_histogram(hist, config)
+    v = "Customer_Satisfaction"
+    return group_csat_medians(value_histogram(df, v, ("Agent", "Process")), config), overall_csat_median(value_histogram(df, v))
 
 
 def fill_csat(missing: DataFrame, group_medians: DataFrame, global_median: DataFrame) -> DataFrame:

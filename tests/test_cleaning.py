@@ -112,3 +112,10 @@ def test_audit_laws(spark, sf01):
     a = cleaning.cleaning_audit(read_evaluations_table(spark, sf01)).first()
     assert a.Input_Rows - a.Identical_Rows_Removed - a.Duplicate_IDs_Removed == a.Total_Rows
     assert a.Total_Rows == a.Valid_Rows + a.Invalid_Rows
+
+
+def test_overall_median_needs_no_counts_per_agent(spark):
+    rows = [row(i, i, agent=agent, csat=csat) for i, (agent, csat) in enumerate([("Ann", 1.0), ("Ann", 2.0), (None, 4.0), ("Bo", 5.0), ("Bo", None)])]
+    _, overall = cleaning.csat_fill_values(spark.createDataFrame(rows, RAW_DDL))
+    assert "Agent" not in overall._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    assert [tuple(r) for r in overall.collect()] == [(3.0,)]
