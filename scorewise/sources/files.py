@@ -26,10 +26,12 @@ def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def spread(df: DataFrame, *keys: str, rows_each: int = 500_000) -> DataFrame:
+def spread(df: DataFrame, *keys: str, rows_each: int = 500_000, in_order: bool = False) -> DataFrame:
     """``df`` dealt by ``keys`` over the session's shuffle partitions, or more if these got over ``rows_each`` rows.
 
     With a fixed number of partitions, the memory of a task would grow with the table.
+    ``in_order`` gives each task a range of the keys instead of a share of their hashes.
     """
+    deal = df.repartitionByRange if in_order else df.repartition
     tasks = -(-df.count() // rows_each)
-    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df.repartition(*keys)
+    return deal(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else deal(*keys)

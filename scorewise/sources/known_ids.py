@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.sources.files import path_exists
+from scorewise.sources.files import path_exists, spread
 
 BUCKETS, FAN = 64, 8
 _SCHEMA = "id bigint, bucket int"
@@ -32,7 +32,7 @@ def _read(spark: SparkSession, index: str, parts: list[str]) -> DataFrame:
 
 
 def _write(ids: DataFrame, path: str) -> None:
-    ids.repartitionByRange("bucket", "id").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    spread(ids, "bucket", "id", in_order=True).write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def add_ids(firsts: DataFrame, load: int, index: str) -> None:

@@ -6,12 +6,13 @@ import os
 import tempfile
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from scorewise import queries
-from scorewise.sources import known_ids
+from scorewise.sources import files, known_ids
 from scorewise.sources.tables import table_path
 from scorewise.streaming import escalations, ingest
 
@@ -64,3 +65,12 @@ def test_known_ids_are_merged_and_read_by_bucket(spark, monkeypatch):
     one = spark.createDataFrame([(3,)], "Evaluation_ID bigint")
     files = known_ids.without_known_ids(one, one, 5, index)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in files or "PartitionFilters: [(bucket" in files
+
+
+def test_stored_ids_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(known_ids, "spread", partial(files.spread, rows_each=20))
+    index = os.path.join(tempfile.mkdtemp(prefix="ids-"), "index")
+    known_ids.add_ids(spark.range(2000).select(F.col("id").alias("Evaluation_ID")), 0, index)
+    stored = spark.read.parquet(f"{index}/part=0-0")
+    tasks = stored.groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)-", 1)).count().collect()
+    assert sum(n for _, n in tasks) == 2000 and max(n for _, n in tasks) < 100  # 250 each over the session's 8 partitions
