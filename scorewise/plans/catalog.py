@@ -8,6 +8,7 @@ read it with ``data_valid`` pushed into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import accumulate
 
@@ -20,6 +21,7 @@ from scorewise.functions.numeric import mean_of
 from scorewise.operators import cleaning, sql_analyses
 from scorewise.plans.incremental import source_key
 from scorewise.plans.versions import current_version, properties, publish_parts, publish_version, read_version, store_part, versions
+from scorewise.sources.scratch import released_shuffles
 from scorewise.sources.store import dataset_path, materialize, output_counts, write_dataset
 from scorewise.sources.tables import read_evaluations_table, table_path
 
@@ -30,6 +32,7 @@ ANALYSES = (
     "agents_consistently_below", "supervisor_report", "score_histogram", "critical_deep_dive",
     "weekday_pattern", "resolution_quartiles", "csat_by_score_band", "cumulative_pass_rate", "agent_improvement",
 )
+ANALYSES_AT_ONCE = 4
 
 
 def publish_evaluations(spark: SparkSession, clean: DataFrame, table: str = TABLE, database: str | None = None) -> DataFrame:
@@ -54,13 +57,15 @@ def read_published(spark: SparkSession, table: str = TABLE, database: str | None
 
 
 def run_analysis_suite(spark: SparkSession, out_root: str, table: str = TABLE, database: str | None = None) -> DataFrame:
-    """Run the fifteen analyses over the published table and store each result."""
+    """Run the fifteen analyses over the published table and store each result.
+
+    A few run at a time: each ends in small steps that leave most cores idle, which the others use.
+    """
     valid = read_published(spark, table, database)
-    written = []
-    for name in ANALYSES:
-        path = f"{out_root.rstrip('/')}/{name}"
-        write_dataset(getattr(sql_analyses, name)(valid), path)
-        written.append((name, path))
+    written = [(name, f"{out_root.rstrip('/')}/{name}") for name in ANALYSES]
+    # The setting is made here once, as analyses that change it side by side would undo each other's change.
+    with released_shuffles(spark), ThreadPoolExecutor(ANALYSES_AT_ONCE) as pool:
+        list(pool.map(lambda to: write_dataset(getattr(sql_analyses, to[0])(valid), to[1]), written))
     return output_counts(spark, written)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,25 @@ def test_publish_and_suite(spark, sf001):
     assert got["team_levels"] == queries.team_levels(spark, sf001).count()
 
 
+def test_suite_runs_analyses_side_by_side(spark, sf001, monkeypatch):
+    catalog.sql_database_load(spark, sf001).collect()
+    both, write = threading.Barrier(2, timeout=60), catalog.write_dataset
+
+    def write_in_pairs(df, path):
+        if path.endswith(catalog.ANALYSES[:2]):
+            both.wait()  # fails unless the first two analyses are under way at once
+        write(df, path)
+
+    monkeypatch.setattr(catalog, "write_dataset", write_in_pairs)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    out = tempfile.mkdtemp(prefix="suite-")
+    got = {r.Output: r.Rows for r in catalog.run_analysis_suite(spark, out).collect()}
+    assert list(got) == list(catalog.ANALYSES) and spark.conf.get(setting, None) == before
+    for name in ("agent_ranking", "team_levels"):
+        assert spark.read.parquet(f"{out}/{name}").exceptAll(getattr(queries, name)(spark, sf001)).count() == 0
+
+
 def test_workbook_needs_stored_table(spark):
     with pytest.raises(MissingInputError):
         workbook_build.build_workbook(spark, os.path.join(tempfile.mkdtemp(), "none"), tempfile.mkdtemp())
